@@ -1,0 +1,55 @@
+WITH {{parsed_events}},
+p AS (
+    SELECT * FROM ev
+    WHERE ds BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+      AND lower(event_name) = 'purchase_completed' AND lower(feature) = 'boost'
+),
+num AS (
+    SELECT profile_id, event_ts, row_number() OVER (PARTITION BY profile_id ORDER BY event_ts) AS rn
+    FROM p WHERE event_ts IS NOT NULL
+),
+gaps AS (
+    SELECT a.profile_id, avg(date_diff('minute', a.event_ts, b.event_ts) / 60.0) AS cadence
+    FROM num a JOIN num b ON a.profile_id = b.profile_id AND a.rn + 1 = b.rn
+    GROUP BY 1
+),
+tier_counts AS (
+    SELECT profile_id, app_category AS v, count(*) AS c FROM p WHERE app_category IS NOT NULL GROUP BY 1, 2
+),
+tier AS (
+    SELECT profile_id, v FROM (
+        SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY c DESC, v) AS r FROM tier_counts
+    ) WHERE r = 1
+),
+platform_counts AS (
+    SELECT profile_id, os_platform AS v, count(*) AS c FROM p WHERE os_platform IS NOT NULL GROUP BY 1, 2
+),
+platform AS (
+    SELECT profile_id, v FROM (
+        SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY c DESC, v) AS r FROM platform_counts
+    ) WHERE r = 1
+),
+s AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY profile_id ORDER BY start_time DESC, boost_session_id DESC) AS rl,
+        count(*) OVER (PARTITION BY profile_id) AS n
+    FROM boost_sessions
+    WHERE CAST(start_time AS DATE) >= DATE '2025-03-24' AND CAST(end_time AS DATE) <= DATE '2025-03-30'
+),
+sa AS (
+    SELECT profile_id,
+        avg(views_count) AS views_count, avg(taps_count) AS taps_count, avg(chats_count) AS chats_count,
+        avg(CASE WHEN rl > 1 OR n = 1 THEN views_count END) AS views_count_pred,
+        avg(CASE WHEN rl > 1 OR n = 1 THEN taps_count END) AS taps_count_pred,
+        avg(CASE WHEN rl > 1 OR n = 1 THEN chats_count END) AS chats_count_pred
+    FROM s GROUP BY 1
+),
+b AS (SELECT profile_id, count(*) AS n_purchases FROM p GROUP BY 1)
+SELECT b.profile_id, tier.v AS app_category, platform.v AS os_platform, b.n_purchases,
+    gaps.cadence AS n_hr_btw_purch_avg,
+    sa.views_count, sa.taps_count, sa.chats_count, sa.views_count_pred, sa.taps_count_pred, sa.chats_count_pred
+FROM b
+LEFT JOIN tier ON b.profile_id IS NOT DISTINCT FROM tier.profile_id
+LEFT JOIN platform ON b.profile_id IS NOT DISTINCT FROM platform.profile_id
+LEFT JOIN gaps ON b.profile_id = gaps.profile_id
+LEFT JOIN sa ON b.profile_id = sa.profile_id
