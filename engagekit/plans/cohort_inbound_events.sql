@@ -1,0 +1,10 @@
+WITH {{parsed_events}},
+prf AS (
+    SELECT DISTINCT profile_id FROM active_days
+    WHERE ds BETWEEN DATE '2025-03-17' AND DATE '2025-03-23' AND lower(country) IN ('aus', 'nzl')
+)
+SELECT e.profile_id AS actor, e.app_category AS actor_app_category, e.target_profile_id AS target,
+    e.event_name, e.event_ts
+FROM ev e JOIN prf ON e.target_profile_id = prf.profile_id
+WHERE CAST(e.event_ts AS DATE) BETWEEN DATE '2025-03-17' AND DATE '2025-03-23'
+  AND e.event_name IN ('profile_viewed', 'tap_sent', 'chat_sent', 'profile_favorited', 'profile_blocked')

@@ -1,0 +1,30 @@
+WITH {{parsed_events}},
+prf AS (
+    SELECT DISTINCT profile_id FROM active_days
+    WHERE ds BETWEEN DATE '2025-03-17' AND DATE '2025-03-23' AND lower(country) IN ('aus', 'nzl')
+),
+wk AS (
+    SELECT e.* FROM ev e JOIN prf ON e.profile_id = prf.profile_id
+    WHERE CAST(e.event_ts AS DATE) BETWEEN DATE '2025-03-17' AND DATE '2025-03-23'
+),
+boost AS (
+    SELECT profile_id, event_ts AS s0, event_ts + INTERVAL 60 MINUTE AS s1 FROM wk
+    WHERE lower(event_name) = 'purchase_completed' AND lower(feature) = 'boost'
+),
+views AS (
+    SELECT i.profile_id AS viewer, i.app_category, i.event_ts, i.target_text,
+        max(CASE WHEN b.profile_id IS NOT NULL THEN 1 ELSE 0 END) AS boosted
+    FROM wk i LEFT JOIN boost b ON i.target_profile_id = b.profile_id AND i.event_ts BETWEEN b.s0 AND b.s1
+    WHERE i.event_name = 'profile_viewed'
+    GROUP BY 1, 2, 3, 4
+),
+blocks AS (SELECT profile_id, count(*) AS n FROM wk WHERE event_name = 'profile_blocked' GROUP BY 1),
+eng AS (
+    SELECT profile_id, count(*) AS n FROM wk
+    WHERE event_name IN ('tap_sent', 'profile_chat_tapped', 'chat_sent', 'profile_favorited') GROUP BY 1
+),
+vc AS (SELECT viewer, count(*) AS n, sum(boosted) AS nb FROM views GROUP BY 1)
+SELECT p.profile_id, coalesce(blocks.n, 0) AS n_blocks, coalesce(eng.n, 0) AS n_engagements,
+    coalesce(vc.n, 0) AS n_views, CAST(coalesce(vc.nb, 0) AS BIGINT) AS n_boosted_views
+FROM prf p LEFT JOIN blocks ON p.profile_id = blocks.profile_id LEFT JOIN eng ON p.profile_id = eng.profile_id
+LEFT JOIN vc ON p.profile_id = vc.viewer

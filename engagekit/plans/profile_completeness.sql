@@ -1,0 +1,17 @@
+WITH {{parsed_events}},
+purch AS (
+    SELECT * FROM ev
+    WHERE ds BETWEEN DATE '2025-03-03' AND DATE '2025-03-30'
+      AND lower(event_name) = 'purchase_completed' AND lower(feature) = 'boost'
+      AND profile_id IS NOT NULL AND event_ts IS NOT NULL
+),
+headline AS (
+    SELECT p.profile_id, max(CASE WHEN d.displayname IS NULL THEN 0 ELSE 1 END) AS has_headline
+    FROM purch p LEFT JOIN profile_days d ON CAST(p.event_ts AS DATE) = d.ds AND p.profile_id = d.profile_id
+    GROUP BY 1
+),
+pc AS (SELECT profile_id, count(*) AS p FROM media WHERE isprimary = 1 GROUP BY 1),
+sc AS (SELECT profile_id, count(*) AS s FROM secondary_images WHERE position IS NOT NULL GROUP BY 1)
+SELECT h.profile_id, h.has_headline,
+    CASE WHEN pc.p > 0 THEN pc.p * coalesce(sc.s, 0) + 1 ELSE 0 END AS n_pics
+FROM headline h LEFT JOIN pc ON h.profile_id = pc.profile_id LEFT JOIN sc ON h.profile_id = sc.profile_id
