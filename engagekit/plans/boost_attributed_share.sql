@@ -1,0 +1,35 @@
+WITH {{parsed_events}},
+buyers AS (
+    SELECT DISTINCT profile_id FROM ev
+    WHERE ds BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+      AND lower(event_name) = 'purchase_completed' AND lower(feature) = 'boost' AND profile_id IS NOT NULL
+),
+spans AS (
+    SELECT profile_id, event_ts AS s0, event_ts + INTERVAL 60 MINUTE AS s1,
+        row_number() OVER (PARTITION BY profile_id ORDER BY event_ts DESC) AS rn,
+        count(*) OVER (PARTITION BY profile_id) AS n
+    FROM ev
+    WHERE profile_id IN (SELECT profile_id FROM buyers)
+      AND lower(event_name) = 'purchase_completed' AND feature = 'boost'
+      AND CAST(event_ts AS DATE) BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+),
+cand AS (
+    SELECT profile_id AS actor_profile_id, target_profile_id, lower(event_name) AS event_name, event_ts
+    FROM ev
+    WHERE lower(event_name) IN ('profile_viewed', 'chat_sent', 'tap_sent')
+      AND target_profile_id IN (SELECT profile_id FROM buyers)
+      AND event_ts BETWEEN TIMESTAMP '2025-03-24 00:00:00' AND TIMESTAMP '2025-03-30 00:00:00'
+),
+inbound AS (
+SELECT c.actor_profile_id, c.target_profile_id, c.event_name, c.event_ts,
+    max(CASE WHEN s.profile_id IS NOT NULL THEN 1 ELSE 0 END) AS is_boost,
+    max(CASE WHEN s.rn = 1 AND s.n > 1 THEN 1 ELSE 0 END) AS is_latest_boost
+FROM cand c
+LEFT JOIN spans s ON c.target_profile_id = s.profile_id AND c.event_ts BETWEEN s.s0 AND s.s1
+GROUP BY 1, 2, 3, 4
+)
+SELECT target_profile_id, count(*) AS n_inbound,
+    count(CASE WHEN is_boost = 1 THEN 1 END) AS n_boosted,
+    count(CASE WHEN is_latest_boost = 1 THEN 1 END) AS n_latest,
+    count(CASE WHEN is_boost = 1 THEN 1 END) / count(*) AS boosted_share
+FROM inbound GROUP BY 1

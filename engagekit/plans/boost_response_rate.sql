@@ -1,0 +1,68 @@
+WITH {{parsed_events}},
+buyers AS (
+    SELECT DISTINCT profile_id FROM ev
+    WHERE ds BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+      AND lower(event_name) = 'purchase_completed' AND lower(feature) = 'boost' AND profile_id IS NOT NULL
+),
+spans AS (
+    SELECT profile_id, event_ts AS s0, event_ts + INTERVAL 60 MINUTE AS s1,
+        row_number() OVER (PARTITION BY profile_id ORDER BY event_ts DESC) AS rn,
+        count(*) OVER (PARTITION BY profile_id) AS n
+    FROM ev
+    WHERE profile_id IN (SELECT profile_id FROM buyers)
+      AND lower(event_name) = 'purchase_completed' AND feature = 'boost'
+      AND CAST(event_ts AS DATE) BETWEEN DATE '2025-03-24' AND DATE '2025-03-30'
+),
+cand AS (
+    SELECT profile_id AS actor_profile_id, target_profile_id, lower(event_name) AS event_name, event_ts
+    FROM ev
+    WHERE lower(event_name) IN ('profile_viewed', 'chat_sent', 'tap_sent')
+      AND target_profile_id IN (SELECT profile_id FROM buyers)
+      AND event_ts BETWEEN TIMESTAMP '2025-03-24 00:00:00' AND TIMESTAMP '2025-03-30 00:00:00'
+),
+inbound AS (
+    SELECT c.actor_profile_id, c.target_profile_id, c.event_name, c.event_ts,
+        max(CASE WHEN s.profile_id IS NOT NULL THEN 1 ELSE 0 END) AS is_boost,
+        max(CASE WHEN s.rn = 1 AND s.n > 1 THEN 1 ELSE 0 END) AS is_latest_boost
+    FROM cand c
+    LEFT JOIN spans s ON c.target_profile_id = s.profile_id AND c.event_ts BETWEEN s.s0 AND s.s1
+    GROUP BY 1, 2, 3, 4
+),
+own AS (
+    SELECT * FROM ev
+    WHERE profile_id IN (SELECT profile_id FROM buyers)
+      AND event_ts BETWEEN TIMESTAMP '2025-03-24 00:00:00' AND TIMESTAMP '2025-03-30 00:00:00'
+),
+clicks AS (
+    SELECT profile_id AS actor_profile_id, target_profile_id, event_name, event_ts,
+        CASE WHEN boost = 'true' THEN 1 ELSE 0 END AS is_boost, CAST(NULL AS INTEGER) AS is_latest_boost
+    FROM own WHERE event_name = 'viewed_me_profile_clicked'
+),
+replies AS (
+    SELECT r.profile_id AS actor_profile_id, r.target_profile_id, r.event_name, r.event_ts,
+        max(CASE WHEN i.actor_profile_id IS NOT NULL THEN 1 ELSE 0 END) AS is_boost,
+        max(CASE WHEN i.is_latest_boost = 1 THEN 1 ELSE 0 END) AS is_latest_boost
+    FROM own r
+    LEFT JOIN inbound i ON r.profile_id = i.target_profile_id AND r.target_profile_id = i.actor_profile_id
+        AND r.event_ts >= i.event_ts AND i.is_boost = 1
+    WHERE r.event_name IN ('tap_sent', 'chat_sent', 'profile_blocked')
+    GROUP BY 1, 2, 3, 4
+),
+outbound AS (SELECT * FROM clicks UNION ALL SELECT * FROM replies),
+buyers_b AS (SELECT DISTINCT target_profile_id AS profile_id FROM inbound WHERE is_boost = 1),
+actors AS (
+    SELECT DISTINCT target_profile_id AS profile_id, actor_profile_id AS other FROM inbound
+    WHERE is_boost = 1 AND actor_profile_id IS NOT NULL
+),
+answered AS (
+    SELECT DISTINCT actor_profile_id AS profile_id, target_profile_id AS other FROM outbound
+    WHERE is_boost = 1 AND event_name IN ('tap_sent', 'chat_sent', 'profile_blocked')
+),
+per AS (
+    SELECT a.profile_id, count(*) AS n_boost_actors, count(w.other) AS n_answered
+    FROM actors a LEFT JOIN answered w ON a.profile_id = w.profile_id AND a.other = w.other
+    GROUP BY 1
+)
+SELECT b.profile_id, coalesce(per.n_boost_actors, 0) AS n_boost_actors, coalesce(per.n_answered, 0) AS n_answered,
+    CASE WHEN coalesce(per.n_boost_actors, 0) > 0 THEN per.n_answered / per.n_boost_actors END AS answer_rate
+FROM buyers_b b LEFT JOIN per ON b.profile_id = per.profile_id

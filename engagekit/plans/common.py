@@ -21,9 +21,14 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_events(event_log(spark, data_dir))
 
 
+# Part of every run key: bump it when a job's logic changes, so tables written by
+# an older release are rebuilt instead of reused.
+LOGIC_VERSION = 1
+
+
 def run_key(job: str, **params) -> str:
-    """Identity of one run of a job: its name and parameters."""
-    return json.dumps({"job": job, **params}, sort_keys=True, default=str)
+    """Identity of one run of a job: its name, parameters and logic version."""
+    return json.dumps({"job": job, "logic": LOGIC_VERSION, **params}, sort_keys=True, default=str)
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, key: str) -> DataFrame:

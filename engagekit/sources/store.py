@@ -10,7 +10,8 @@ Nothing is ever deleted: replacing a table, or some partitions of it, only
 appends a commit. Old versions stay until an operator removes them.
 
 The root is a shared folder: ``spark.engagekit.resultsDir`` if set, otherwise an
-``engagekit`` folder beside the cluster's ``spark.checkpoint.dir``.
+``engagekit`` folder in the cluster's ``spark.checkpoint.dir``, otherwise in the
+SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -47,9 +48,8 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             base = current.rstrip("/").rsplit("/", 1)[0]
     if not base:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or spark.engagekit.resultsDir)"
-        )
+        # The warehouse is where the catalog keeps tables, shared storage on a cluster.
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/engagekit"
 
 
@@ -61,6 +61,11 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+# Bumped whenever the layout of stored tables or their run keys change, so a new
+# release never reads state written by an incompatible one.
+STORE_FORMAT = "v1"
+
+
 def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -74,12 +79,12 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "TableStore":
-        return cls(spark, f"{shared_root(spark)}/tables/{dataset_tag(data_dir)}")
+        return cls(spark, f"{shared_root(spark)}/tables-{STORE_FORMAT}/{dataset_tag(data_dir)}")
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"
 
-    def _commits(self, name: str) -> list:
+    def commits(self, name: str) -> list:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_dir(name))
             return log.collect()
@@ -112,7 +117,7 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def latest_commit(self, name: str):
-        whole = [c for c in self._commits(name) if c.partition_col is None]
+        whole = [c for c in self.commits(name) if c.partition_col is None]
         return max(whole, key=lambda c: c.version) if whole else None
 
     def has_run(self, name: str, run_key: str) -> bool:
@@ -140,7 +145,7 @@ class TableStore:
     def partition_versions(self, name: str) -> dict[str, str]:
         """Current version folder of every partition value of ``name``."""
         current: dict[str, str] = {}
-        for c in sorted(self._commits(name), key=lambda c: c.version):
+        for c in sorted(self.commits(name), key=lambda c: c.version):
             if c.partition_col is not None:
                 for p in c.partitions or []:
                     current[p] = c.version
