@@ -24,7 +24,7 @@ def _prepare(points: DataFrame, targets: DataFrame, key: str, ts: str, payload:
         *[F.lit(None).cast(targets.schema[c].dataType).alias(c) for c in payload],
     )
     t = targets.select(
-        F.lit(None).cast("long").alias("_pid"), F.col(key).alias("_k"), F.col(ts).alias("_t"),
+        F.lit(None).cast(points.schema["_pid"].dataType).alias("_pid"), F.col(key).alias("_k"), F.col(ts).alias("_t"),
         F.lit(1).alias("_kind"), *payload,
     )
     u = p.unionByName(t).withColumn("_day", F.to_date("_t")).withColumn("_us", _micros(F.col("_t")))
@@ -56,8 +56,8 @@ def earliest_after(
     carry = per_day.select("_k", "_day", F.min("_dmin").over(later).alias("_carry"))
     scanned = (
         u.join(carry, ["_k", "_day"])
-        .where(F.col("_kind") == 0)
         .withColumn("_in_day", F.min("_hit").over(within))
+        .where(F.col("_kind") == 0)
     )
     return scanned.select("_pid", F.coalesce("_in_day", "_carry").alias("hit"))
 
@@ -84,7 +84,7 @@ def latest_before(
     carry = per_day.select("_k", "_day", F.max("_dmax").over(earlier).alias("_carry"))
     scanned = (
         u.join(carry, ["_k", "_day"])
-        .where(F.col("_kind") == 0)
         .withColumn("_in_day", F.max("_hit").over(within))
+        .where(F.col("_kind") == 0)
     )
     return scanned.select("_pid", F.coalesce("_in_day", "_carry").alias("hit"))
