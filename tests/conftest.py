@@ -22,6 +22,12 @@ def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
