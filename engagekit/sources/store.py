@@ -65,6 +65,9 @@ def dataset_tag(data_dir: str) -> str:
 # release never reads state written by an incompatible one.
 STORE_FORMAT = "v1"
 
+# Suffix of a committed version that holds no rows.
+EMPTY = "-empty"
+
 
 def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -132,15 +135,44 @@ class TableStore:
         return self.spark.read.parquet(f"{self.root}/{name}/{latest.version}")
 
     def write_partitions(
-        self, df: DataFrame, name: str, partition_col: str, run_key: str | None = None
-    ) -> None:
-        """Replace only the partitions of ``name`` that ``df`` holds rows for."""
+        self,
+        df: DataFrame,
+        name: str,
+        partition_col: str,
+        run_key: str | None = None,
+        also_by: tuple[str, ...] = (),
+        partitions: list[str] | None = None,
+    ) -> str:
+        """Replace only the partitions of ``name`` that ``df`` holds rows for.
+
+        ``also_by`` adds folder levels below ``partition_col`` so that readers
+        filtering on those columns skip the other folders. ``partitions`` names
+        the partition values when the caller knows them, which saves a pass
+        over the written files. Returns the folder of the new version.
+        """
         version = _new_version()
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        written = self.spark.read.parquet(path).select(partition_col).distinct()
-        parts = sorted(str(r[0]) for r in written.collect())
-        self._append_commit(name, version, run_key, partition_col, parts)
+        df.write.mode("errorifexists").partitionBy(partition_col, *also_by).parquet(path)
+        if not self._has_data(path):
+            # A partitioned write of no rows leaves no files; the commit records
+            # the partitions as replaced by nothing.
+            self._append_commit(name, version + EMPTY, run_key, partition_col, sorted(partitions or []))
+            return None
+        if partitions is None:
+            written = self.spark.read.parquet(path).select(partition_col).distinct()
+            partitions = [str(r[0]) for r in written.collect()]
+        self._append_commit(name, version, run_key, partition_col, sorted(partitions))
+        return path
+
+    def _has_data(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
 
     def partition_versions(self, name: str) -> dict[str, str]:
         """Current version folder of every partition value of ``name``."""
@@ -160,8 +192,12 @@ class TableStore:
             by_version.setdefault(version, []).append(part)
         frames = []
         for version, parts in sorted(by_version.items()):
+            if version.endswith(EMPTY):
+                continue
             frame = self.spark.read.parquet(f"{self.root}/{name}/{version}")
             frames.append(frame.where(F.col(partition_col).cast("string").isin(parts)))
+        if not frames:
+            return None
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
