@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import add_minutes, ci_equals, ci_isin, minute_diff
-from engagekit.operators.events import first_deliveries
 from engagekit.operators.features import history_before_latest
 from engagekit.operators.matching import match_within
 from engagekit.operators.sequence import sequence_number, with_neighbour
 from engagekit.plans import attribution
-from engagekit.plans.common import events, use_utc
+from engagekit.plans.common import delivered_events, events, use_utc
 from engagekit.sources.tables import boost_sessions, event_day_range
 
 WEEK_START = "2025-03-24"
@@ -23,11 +22,11 @@ ATTENTION_KINDS = {"profile_viewed": "views", "tap_sent": "taps", "chat_sent": "
 
 
 def boost_purchase_events(ev: DataFrame) -> DataFrame:
-    """First deliveries of boost purchases with a known buyer and time."""
+    """Boost purchases with a known buyer and time, from first deliveries (``delivered_events``)."""
     purchases = attribution.boost_purchases(ev).where(
         F.col("profile_id").isNotNull() & F.col("event_ts").isNotNull()
     )
-    return first_deliveries(purchases.select("event_id", "ds", "profile_id", "event_ts", "app_category", "os_platform"))
+    return purchases.select("event_id", "ds", "profile_id", "event_ts", "app_category", "os_platform")
 
 
 def boost_session_history(
@@ -59,7 +58,7 @@ def boost_session_history(
 def boost_repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boost purchase in the log: its place in the buyer's sequence and minutes to the next one."""
     use_utc(spark)
-    purchases = boost_purchase_events(events(spark, data_dir))
+    purchases = boost_purchase_events(delivered_events(spark, data_dir))
     numbered = sequence_number(
         purchases,
         ["profile_id"],
@@ -81,11 +80,11 @@ def boost_repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attention_events(ev: DataFrame) -> DataFrame:
-    """First deliveries of views, taps and chats with an integer target, any date."""
-    rows = ev.where(ci_isin("event_name", ATTENTION_KINDS) & F.col("target_profile_id").isNotNull())
-    return first_deliveries(
-        rows.select("event_id", "ds", "target_profile_id", "event_ts", F.lower("event_name").alias("event_name"))
-    ).where(F.col("event_ts").isNotNull())
+    """Views, taps and chats with an integer target, any date, from first deliveries (``delivered_events``)."""
+    rows = ev.where(
+        ci_isin("event_name", ATTENTION_KINDS) & F.col("target_profile_id").isNotNull() & F.col("event_ts").isNotNull()
+    )
+    return rows.select("event_id", "ds", "target_profile_id", "event_ts", F.lower("event_name").alias("event_name"))
 
 
 def count_in_windows(
@@ -123,7 +122,7 @@ def boost_attention_lift(
 ) -> DataFrame:
     """Attention a buyer received during each 60-minute boost and in the 60 minutes before it."""
     use_utc(spark)
-    ev = events(spark, data_dir)
+    ev = delivered_events(spark, data_dir)
     purchases = boost_purchase_events(ev).where(event_day_range("event_ts", start, end))
     windows = purchases.select(
         F.col("event_id").alias("_wid"),
@@ -155,7 +154,7 @@ def boost_session_reconciliation(
 ) -> DataFrame:
     """Purchases with no session within five minutes, and sessions with no such purchase."""
     use_utc(spark)
-    purchases = boost_purchase_events(events(spark, data_dir))
+    purchases = boost_purchase_events(delivered_events(spark, data_dir))
     sessions = boost_sessions(spark, data_dir).select("boost_session_id", "profile_id", "start_time")
     matches = match_within(purchases.select("event_id", "profile_id", "event_ts"), sessions,
                            "profile_id", "event_ts", "start_time", 5)
@@ -187,11 +186,12 @@ def boost_purchases_daily(
 ) -> DataFrame:
     """Daily boost purchases and distinct buyers by tier and platform (case folded)."""
     use_utc(spark)
-    purchases = first_deliveries(
-        attribution.boost_purchases(events(spark, data_dir))
+    purchases = (
+        attribution.boost_purchases(delivered_events(spark, data_dir))
         .where(F.col("event_ts").isNotNull())
         .select("event_id", "ds", "profile_id", "event_ts", "app_category", "os_platform")
-    ).where(event_day_range("event_ts", start, end))
+        .where(event_day_range("event_ts", start, end))
+    )
     return purchases.groupBy(
         F.to_date("event_ts").alias("day"),
         F.lower("app_category").alias("app_category"),

@@ -17,10 +17,23 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log with typed payload columns (see ``normalize_events``)."""
+    """The event log with typed payload columns (see ``normalize_events``), every delivery."""
     return normalize_events(event_log(spark, data_dir))
 
 
+def delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed first deliveries: one row per event id, its copy from the earliest ingestion day.
+
+    Copies of an event may differ, so the copy is chosen before any report
+    filters on content. Reports read the deduplicated event store, which first
+    loads the ingestion days it lacks; the shuffle by event id is paid once per
+    day of data instead of once per report, and ``ds`` filters prune its folders.
+    """
+    from engagekit.plans.event_logs import event_log_daily_upsert
+
+    return normalize_events(event_log_daily_upsert(spark, data_dir))
+
+
 # Part of every run key: bump it when a job's logic changes, so tables written by
 # an older release are rebuilt instead of reused.
 LOGIC_VERSION = 1

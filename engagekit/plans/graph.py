@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import ci_isin
-from engagekit.operators.events import first_deliveries
 from engagekit.operators.graph import (
     attention_rank,
     connected_components,
@@ -20,7 +19,7 @@ from engagekit.operators.graph import (
     two_hop_reach as reach_counts,
     undirected,
 )
-from engagekit.plans.common import events, use_utc
+from engagekit.plans.common import delivered_events, events, use_utc
 
 CONTACT_NAMES = ("tap_sent", "chat_sent", "chat_new_thread")
 ATTENTION_NAMES = ("profile_viewed", "tap_sent", "chat_sent", "chat_new_thread", "profile_favorited")
@@ -35,14 +34,17 @@ def contact_edges(ev: DataFrame) -> DataFrame:
 
 
 def attention_edges(ev: DataFrame) -> DataFrame:
-    """Directed ``(src, dst, weight)``: attention events one profile sent another."""
+    """Directed ``(src, dst, weight)``: attention events one profile sent another.
+
+    ``ev`` must hold first deliveries (``delivered_events``), so each event weighs once.
+    """
     rows = ev.where(
         ci_isin("event_name", ATTENTION_NAMES)
         & F.col("profile_id").isNotNull()
         & F.col("target_profile_id").isNotNull()
         & (F.col("profile_id") != F.col("target_profile_id"))
-    ).select("event_id", "ds", F.col("profile_id").alias("src"), F.col("target_profile_id").alias("dst"))
-    return first_deliveries(rows).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    ).select(F.col("profile_id").alias("src"), F.col("target_profile_id").alias("dst"))
+    return rows.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def two_hop_reach(spark: SparkSession, data_dir: str, hot_degree: int = 200) -> DataFrame:
@@ -65,7 +67,7 @@ def interaction_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_attention_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Stationary rank of every profile in the attention graph (ranks sum to one)."""
     use_utc(spark)
-    rank = attention_rank(attention_edges(events(spark, data_dir)), damping=damping)
+    rank = attention_rank(attention_edges(delivered_events(spark, data_dir)), damping=damping)
     return rank.select(F.col("node").alias("profile_id"), "rank")
 
 

@@ -1,9 +1,8 @@
 """Interaction reports between profiles: attention, funnels, replies, blocks, sessions.
 
 Unless a report says otherwise, events are first deliveries (one row per event
-id, from its earliest ingestion day) and names are compared lower-cased.
-Filters on the ingestion day apply after that choice; filters on a row's own
-content (name, time, target) apply before it, since every copy carries the same.
+id, from its earliest ingestion day) and names are compared lower-cased. Every
+filter applies after that choice, since later copies of an event may differ.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import ci_isin, minute_diff
 from engagekit.operators.asof import earliest_after, latest_before
-from engagekit.operators.events import first_deliveries
 from engagekit.operators.sequence import gap_sessions
-from engagekit.plans.common import current_or_build, events, run_key, use_utc
+from engagekit.plans.common import current_or_build, delivered_events, events, run_key, use_utc
 from engagekit.sources.tables import active_days, day_range, event_day_range
 
 WEEK_START = "2025-03-24"
@@ -25,18 +23,17 @@ CHAT_NAMES = ("chat_sent", "chat_new_thread")
 
 
 def first_events(ev: DataFrame, names, cols=("profile_id", "target_profile_id", "event_ts", "event_name")) -> DataFrame:
-    """First deliveries of events whose lower-cased name is listed, with a lower-cased name."""
-    rows = ev.where(ci_isin("event_name", names)).select(
+    """Events of ``delivered_events`` whose lower-cased name is listed, with a lower-cased name."""
+    return ev.where(ci_isin("event_name", names)).select(
         "event_id", "ds", *[F.lower(c).alias(c) if c == "event_name" else F.col(c) for c in cols]
     )
-    return first_deliveries(rows)
 
 
 def inbound_attention_daily(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Per profile and day: views, taps, chats and favourites received, and distinct senders."""
     use_utc(spark)
     names = ("profile_viewed", "tap_sent", "chat_sent", "chat_new_thread", "profile_favorited")
-    rows = first_events(events(spark, data_dir), names).where(
+    rows = first_events(delivered_events(spark, data_dir), names).where(
         F.col("target_profile_id").isNotNull() & event_day_range("event_ts", start, end)
     )
     n = F.col("event_name")
@@ -58,7 +55,7 @@ def top_viewed_profiles_daily(
     day before the shuffle, so a busy day does not send all its targets to one task.
     """
     use_utc(spark)
-    views = first_events(events(spark, data_dir), ("profile_viewed",)).where(
+    views = first_events(delivered_events(spark, data_dir), ("profile_viewed",)).where(
         F.col("target_profile_id").isNotNull()
         & F.col("profile_id").isNotNull()
         & (F.col("profile_id") != F.col("target_profile_id"))
@@ -81,7 +78,7 @@ def viewed_me_click_through(spark: SparkSession, data_dir: str, start: str = WEE
     """Per profile and day: viewed-me list opens, profile clicks from it, and boosted clicks."""
     use_utc(spark)
     rows = first_events(
-        events(spark, data_dir),
+        delivered_events(spark, data_dir),
         ("viewed_me_list_viewed", "viewed_me_profile_clicked"),
         cols=("profile_id", "event_ts", "event_name", "boost"),
     ).where(F.col("profile_id").isNotNull() & event_day_range("event_ts", start, end))
@@ -98,7 +95,7 @@ def conversation_starter_tier_mix(
 ) -> DataFrame:
     """New chat threads by the starter's and the receiver's tier that day, with distinct pairs."""
     use_utc(spark)
-    threads = first_events(events(spark, data_dir), ("chat_new_thread",)).where(
+    threads = first_events(delivered_events(spark, data_dir), ("chat_new_thread",)).where(
         day_range("ds", start, end) & F.col("profile_id").isNotNull() & F.col("target_profile_id").isNotNull()
     )
     tiers = (
@@ -136,7 +133,7 @@ def profile_engagement_summary(
     """Per profile: views, taps, chats, favourites and blocks sent and received in the range."""
     use_utc(spark)
     names = [n for group in ENGAGEMENT_KINDS.values() for n in group]
-    rows = first_events(events(spark, data_dir), names).where(event_day_range("event_ts", start, end))
+    rows = first_events(delivered_events(spark, data_dir), names).where(event_day_range("event_ts", start, end))
     kind = None
     for label, group in ENGAGEMENT_KINDS.items():
         cond = F.col("event_name").isin(list(group))
@@ -155,7 +152,7 @@ def pair_interaction_funnel(spark: SparkSession, data_dir: str, start: str = WEE
     """Per directed pair: first view, tap and chat, deepest stage, and whether they came in order."""
     use_utc(spark)
     names = ("profile_viewed", "tap_sent") + CHAT_NAMES
-    rows = first_events(events(spark, data_dir), names).where(
+    rows = first_events(delivered_events(spark, data_dir), names).where(
         F.col("profile_id").isNotNull()
         & F.col("target_profile_id").isNotNull()
         & (F.col("profile_id") != F.col("target_profile_id"))
@@ -192,7 +189,7 @@ def _taps_in_range(ev: DataFrame, start: str, end: str) -> DataFrame:
 def mutual_tap_pairs(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Unordered pairs who tapped each other in the range, with each side's first tap."""
     use_utc(spark)
-    taps = _taps_in_range(events(spark, data_dir), start, end)
+    taps = _taps_in_range(delivered_events(spark, data_dir), start, end)
     directed = taps.groupBy(F.col("profile_id").alias("a"), F.col("target_profile_id").alias("b")).agg(
         F.min("event_ts").alias("first_ts"), F.count(F.lit(1)).alias("n")
     )
@@ -218,7 +215,7 @@ def _directed(a: str, b: str) -> F.Column:
 def tap_replies(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Every tap in the range: did the tapped profile answer with a tap or chat within 7 days, and how fast."""
     use_utc(spark)
-    ev = events(spark, data_dir)
+    ev = delivered_events(spark, data_dir)
     taps = _taps_in_range(ev, start, end).withColumn("_pid", F.col("event_id")).withColumn(
         "reply_key", _directed("target_profile_id", "profile_id")
     )
@@ -246,7 +243,7 @@ CONTACT_KINDS = {"view": ("profile_viewed",), "tap": ("tap_sent",), "chat": CHAT
 def block_after_interaction(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Every block in the range: had the two profiles viewed, tapped or chatted in the 7 days before it."""
     use_utc(spark)
-    ev = events(spark, data_dir)
+    ev = delivered_events(spark, data_dir)
     blocks = first_events(ev, ("profile_blocked",)).where(
         F.col("profile_id").isNotNull()
         & F.col("target_profile_id").isNotNull()
@@ -290,8 +287,8 @@ def app_sessions(
 ) -> DataFrame:
     """Each profile's events in the range split into sessions at gaps of more than ``gap_minutes``."""
     use_utc(spark)
-    rows = first_deliveries(
-        events(spark, data_dir)
+    rows = (
+        delivered_events(spark, data_dir)
         .where(F.col("profile_id").isNotNull() & event_day_range("event_ts", start, end))
         .select("event_id", "ds", "profile_id", "event_ts", "event_name")
     )
@@ -338,7 +335,7 @@ def approx_heavy_targets(spark: SparkSession, data_dir: str, share: float = 0.00
     would carry too. The threshold needs only the grand total, a single number.
     """
     use_utc(spark)
-    views = first_events(events(spark, data_dir), ("profile_viewed",), cols=("target_profile_id",)).where(
+    views = first_events(delivered_events(spark, data_dir), ("profile_viewed",), cols=("target_profile_id",)).where(
         F.col("target_profile_id").isNotNull()
     )
     counts = views.groupBy("target_profile_id").agg(F.count(F.lit(1)).alias("c"))

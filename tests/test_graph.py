@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from engagekit.operators.graph import attention_rank, connected_components, two_hop_reach, undirected
 from engagekit.plans import graph
-from engagekit.plans.common import events
+from engagekit.plans.common import delivered_events, events
 
 
 def _adjacency(edge_rows):
@@ -118,7 +118,7 @@ def test_attention_rank_matches_exact_solution(spark):
 
 
 def test_attention_rank_job_matches_exact_solution(spark, sf001):
-    weighted = graph.attention_edges(events(spark, sf001)).collect()
+    weighted = graph.attention_edges(delivered_events(spark, sf001)).collect()
     want = _dense_rank([(r.src, r.dst, r.weight) for r in weighted])
     got = {r.profile_id: r.rank for r in graph.profile_attention_rank(spark, sf001).collect()}
     assert set(got) == set(want)
