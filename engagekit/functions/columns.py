@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Payload keys the jobs read, and the struct they are parsed into. Every value is
 # kept as text: strings unquoted, numbers and booleans as written.
-PAYLOAD_KEYS = ("pii_target_profile_id", "feature", "source", "type", "boost", "filter")
+PAYLOAD_KEYS = ("pii_target_profile_id", "feature", "source", "type", "boost", "filter", "sku", "price_micros")
 PAYLOAD_SCHEMA = ", ".join(f"`{k}` string" for k in PAYLOAD_KEYS)
 
 # An id is an optional minus sign and digits, after trimming blanks.

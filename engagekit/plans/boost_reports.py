@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import add_minutes, ci_equals, ci_isin, minute_diff
+from engagekit.functions.columns import add_minutes, ci_equals, ci_isin, integer_id, minute_diff, parse_payload
 from engagekit.operators.features import history_before_latest
 from engagekit.operators.matching import match_within
 from engagekit.operators.sequence import sequence_number, with_neighbour
@@ -244,3 +244,48 @@ def boost_response_rate(
         "answer_rate",
         F.when(F.col("n_boost_actors") > 0, F.col("n_answered").cast("double") / F.col("n_boost_actors")),
     )
+
+
+def boost_revenue_by_sku(
+    spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END
+) -> DataFrame:
+    """Per day and sku: boost purchases, buyers, revenue and the attention the boosts earned.
+
+    Purchases are first deliveries of boost purchases dated by their own time.
+    ``revenue`` sums ``price_micros`` (integer text only) in currency units;
+    ``views``, ``taps`` and ``chats`` count attention the buyer received in
+    the 60 minutes from each purchase, summed over the day's purchases.
+    """
+    use_utc(spark)
+    from engagekit.plans.event_logs import event_log_daily_upsert
+
+    raw = event_log_daily_upsert(spark, data_dir).withColumn("_p", parse_payload("params"))
+    purchases = raw.where(
+        ci_equals("event_name", "purchase_completed")
+        & ci_equals(F.col("_p.feature"), "boost")
+        & F.col("profile_id").isNotNull()
+        & event_day_range("timestamp", start, end)
+    )
+    windows = purchases.select(
+        F.col("event_id").alias("_wid"),
+        "profile_id",
+        F.col("timestamp").alias("purchase_ts"),
+        add_minutes(F.col("timestamp"), 60).alias("_hi"),
+        F.col("_p.sku").alias("sku"),
+        integer_id(F.col("_p.price_micros")).alias("price_micros"),
+    )
+    att = attention_events(delivered_events(spark, data_dir)).select(
+        "target_profile_id", F.col("event_ts").alias("att_ts"), "event_name"
+    )
+    measures = {
+        label: F.count(F.when(F.col("event_name") == name, 1)) for name, label in ATTENTION_KINDS.items()
+    }
+    counted = count_in_windows(
+        windows, att, "profile_id", "target_profile_id", "purchase_ts", "_hi", "att_ts", 60, measures
+    )
+    return counted.groupBy(F.to_date("purchase_ts").alias("day"), "sku").agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.count_distinct("profile_id").alias("n_buyers"),
+        (F.sum("price_micros") / F.lit(1_000_000.0)).alias("revenue"),
+        *[F.sum(F.coalesce(label, F.lit(0))).cast("bigint").alias(label) for label in ATTENTION_KINDS.values()],
+    )
