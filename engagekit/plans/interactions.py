@@ -362,3 +362,18 @@ def approx_tap_to_chat_quantiles(
     return lags.groupBy("connection_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "connection_type", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90")
     )
+
+
+def chat_source_mix(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
+    """Per day, payload source and type (lower-cased): chats sent, new threads and their senders."""
+    use_utc(spark)
+    rows = first_events(
+        delivered_events(spark, data_dir), CHAT_NAMES, cols=("profile_id", "event_ts", "event_name", "source", "type")
+    ).where(event_day_range("event_ts", start, end))
+    return rows.groupBy(
+        F.to_date("event_ts").alias("day"), F.lower("source").alias("source"), F.lower("type").alias("type")
+    ).agg(
+        F.count(F.when(F.col("event_name") == "chat_sent", 1)).alias("chats"),
+        F.count(F.when(F.col("event_name") == "chat_new_thread", 1)).alias("new_threads"),
+        F.count_distinct("profile_id").alias("n_senders"),
+    )
