@@ -83,14 +83,25 @@ def summarize_purchasers(ev: DataFrame, sessions: DataFrame, start: str, end: st
     )
 
 
+def candidate_range(ts: str, start: str, end: str, whole_end_day: bool) -> F.Column:
+    """Attention and reply times: up to ``end`` at midnight, or through all of ``end`` on request."""
+    return event_day_range(ts, start, end) if whole_end_day else midnight_range(ts, start, end)
+
+
 def inbound_attention(
-    ev: DataFrame, buyers: DataFrame, start: str, end: str, minutes: int = BOOST_MINUTES
+    ev: DataFrame,
+    buyers: DataFrame,
+    start: str,
+    end: str,
+    minutes: int = BOOST_MINUTES,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Views, chats and taps received by buyers, flagged when inside a boost interval.
 
     Intervals open at each buyer purchase whose feature is exactly ``boost``,
-    dated by its timestamp; candidates run from ``start`` to ``end`` at midnight.
-    One row per distinct (actor, target, lower-cased name, time).
+    dated by its timestamp; candidates run from ``start`` to ``end`` at midnight,
+    or to the end of that day with ``whole_end_day``. One row per distinct
+    (actor, target, lower-cased name, time).
     """
     buyer_ids = buyers.where(F.col("profile_id").isNotNull()).select("profile_id").distinct()
     triggers = (
@@ -103,7 +114,7 @@ def inbound_attention(
     )
     spans = interval_spans(triggers, "profile_id", "event_ts", minutes)
     candidates = (
-        ev.where(ci_isin("event_name", INBOUND_NAMES) & midnight_range("event_ts", start, end))
+        ev.where(ci_isin("event_name", INBOUND_NAMES) & candidate_range("event_ts", start, end, whole_end_day))
         .select(
             F.col("profile_id").alias("actor_profile_id"),
             F.col("target_profile_id"),
@@ -123,7 +134,9 @@ def inbound_attention(
     return flagged.select(*ATTRIBUTION_COLUMNS)
 
 
-def outbound_replies(ev: DataFrame, buyers: DataFrame, inbound: DataFrame, start: str, end: str) -> DataFrame:
+def outbound_replies(
+    ev: DataFrame, buyers: DataFrame, inbound: DataFrame, start: str, end: str, whole_end_day: bool = False
+) -> DataFrame:
     """Buyers' own viewed-me clicks, taps, chats and blocks, flagged as boost replies.
 
     Clicks from the viewed-me list carry their own ``boost`` payload flag and keep
@@ -131,7 +144,7 @@ def outbound_replies(ev: DataFrame, buyers: DataFrame, inbound: DataFrame, start
     table holds boosted attention from the same profile at or before them.
     """
     buyer_ids = buyers.where(F.col("profile_id").isNotNull()).select("profile_id").distinct()
-    own = ev.where(midnight_range("event_ts", start, end)).join(buyer_ids, "profile_id", "left_semi")
+    own = ev.where(candidate_range("event_ts", start, end, whole_end_day)).join(buyer_ids, "profile_id", "left_semi")
     clicks = own.where(F.col("event_name") == VIEWED_ME_CLICK).select(
         F.col("profile_id").alias("actor_profile_id"),
         "target_profile_id",

@@ -72,3 +72,29 @@ def test_repartitioning_the_inputs_changes_nothing(spark, sf001):
     a = funnel.build_tap_chat_funnel(ev, act, funnel.DEFAULT_START, funnel.DEFAULT_END)
     b = funnel.build_tap_chat_funnel(ev.repartition(3, "event_id"), act.repartition(5), funnel.DEFAULT_START, funnel.DEFAULT_END)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_opt_in_variants_only_add(spark, sf001):
+    ev = common.events(spark, sf001)
+    act = active_days(spark, sf001)
+    # A whole last day can only add attention rows to the inbound table.
+    buyers = attribution.boost_purchaser_summary(spark, sf001)
+    keys = ["actor_profile_id", "target_profile_id", "event_name", "event_ts"]
+    short = attribution.inbound_attention(ev, buyers, attribution.DEFAULT_START, attribution.DEFAULT_END)
+    whole = attribution.inbound_attention(ev, buyers, attribution.DEFAULT_START, attribution.DEFAULT_END, whole_end_day=True)
+    assert short.select(*keys).join(whole.select(*keys), keys, "left_anti").isEmpty()
+    assert whole.count() > short.count()
+    # Keeping every active row adds rows without tags and changes no tagged row.
+    base = filters.build_filter_usage(ev, act, filters.DEFAULT_START, filters.DEFAULT_END)
+    full = filters.build_filter_usage(ev, act, filters.DEFAULT_START, filters.DEFAULT_END, keep_all_active=True)
+    tagged = F.col("filter_cleaned").isNotNull()
+    assert base.where(tagged).exceptAll(full.where(tagged)).isEmpty()
+    assert full.where(~tagged).count() >= base.where(~tagged).count()
+    # The receiver's tier moves pairs between the two receiver labels only.
+    sender = funnel.build_tap_chat_funnel(ev, act, funnel.DEFAULT_START, funnel.DEFAULT_END)
+    receiver = funnel.build_tap_chat_funnel(ev, act, funnel.DEFAULT_START, funnel.DEFAULT_END, tier_of="receiver")
+    moved = sender.alias("a").join(receiver.alias("b"), "connection_id").where(
+        F.col("a.connection_type") != F.col("b.connection_type")
+    )
+    labels = {LABEL_FREE_RECEIVER, LABEL_PAID_RECEIVER}
+    assert all({r[0], r[1]} <= labels for r in moved.select("a.connection_type", "b.connection_type").collect())
