@@ -13,7 +13,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import byte_bpe, exact_duplicates, quality, simhash, source_mix
+from engagekit.llm import (
+    byte_bpe,
+    exact_duplicates,
+    neighbours,
+    quality,
+    repeated_passages,
+    simhash,
+    source_mix,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +91,27 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         hex_digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         hex_digest(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity from 0 to 1; the labels of the held-out fifth are not learnt from."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    part = checksum_part(F.col("doc_id"), 5)
+    model = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(part != 0))
+    scored = docs.select("doc_id", (part == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when repeated passages of 200 bytes are removed."""
+    cleaned = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), hex_digest(F.col("kept")).alias("kept_sha256")
+    )
