@@ -118,7 +118,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Encoder:
     """Encodes texts by a table of merge ranks; the ids of up to ``kept`` pieces are remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], kept: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], kept: int = 100_000):
         # The pattern takes whatever it is given as one piece: texts arrive here already cut.
         self.merge = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.kept = kept
@@ -158,12 +158,11 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(Encoder(shared.value))
-        ids, starts = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        ids, starts = _Lists(), _Lists()
         for value in texts:
-            got, at = encoders[0].encode(value.as_py() or "")
-            ids.append(got)
-            starts.append(at.astype(np.int32))
-        return pa.StructArray.from_arrays([_lists(ids), _lists(starts)], ["ids", "starts"])
+            for column, row in zip((ids, starts), encoders[0].encode(value.as_py() or ""), strict=True):
+                column.append(row)
+        return pa.StructArray.from_arrays([ids.array(), starts.array()], ["ids", "starts"])
 
     return encoded(text)
 
@@ -188,7 +187,16 @@ def _sent_once(ranks: dict[bytes, int]):
     return SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    """A list array from a first empty row and one row per value."""
-    offsets = np.cumsum([len(row) for row in rows], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
+class _Lists:
+    """A column of integer lists, filled row by row in one buffer."""
+
+    def __init__(self) -> None:
+        self.data, self.ends = bytearray(), [0]
+
+    def append(self, row: np.ndarray) -> None:
+        self.data += row.astype(np.int32, copy=False).tobytes()
+        self.ends.append(len(self.data) // 4)
+
+    def array(self) -> pa.ListArray:
+        values = pa.Array.from_buffers(pa.int32(), self.ends[-1], [None, pa.py_buffer(self.data)])
+        return pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), values)

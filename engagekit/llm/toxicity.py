@@ -75,18 +75,23 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     probability per label. Voters that still agree once the label is known
     repeat each other; the weight of each is divided by how much it is repeated.
     """
-    n, m = votes.shape
     posterior = np.where(votes.any(axis=1), 0.5 + 0.5 * votes.mean(axis=1), 0.5 * prior)
-    share = np.ones(m)
+
+    def rates() -> tuple[np.ndarray, np.ndarray]:
+        """How often each voter fires on either label; one made-up text keeps them off 0 and 1."""
+        sides = (posterior, 0.5), (1 - posterior, 0.01)
+        return tuple((side @ votes + fired) / (side.sum() + 1) for side, fired in sides)
+
+    # Repetition is judged once, by the first guess: judged anew each round, it would feed on its own doubts.
+    on, off = rates()
+    left = votes - np.outer(posterior, on) - np.outer(1 - posterior, off)
+    spread = np.sqrt((left**2).mean(axis=0)) + 1e-6
+    shared = np.abs(left.T @ left / len(votes) / np.outer(spread, spread))
+    np.fill_diagonal(shared, 0)
+    share = 1 / (1 + np.where(shared > 0.1, shared, 0).sum(axis=1))
     for _ in range(rounds):
-        total = posterior.sum(), (1 - posterior).sum()
-        on = (posterior @ votes + 1) / (total[0] + 2 / max(prior, 1e-6)), ((1 - posterior) @ votes + 0.1) / (total[1] + 2)
-        left = votes - np.outer(posterior, on[0]) - np.outer(1 - posterior, on[1])
-        spread = np.sqrt((left**2).mean(axis=0)) + 1e-6
-        shared = np.abs(left.T @ left / n / np.outer(spread, spread))
-        np.fill_diagonal(shared, 0)
-        share = 1 / (1 + np.where(shared > 0.1, shared, 0).sum(axis=1))
-        fired, silent = np.log(on[0] / on[1]), np.log((1 - on[0]) / (1 - on[1]))
+        on, off = rates()
+        fired, silent = np.log(on / off), np.log((1 - on) / (1 - off))
         odds = np.log(prior / (1 - prior)) + votes @ (share * fired) + (1 - votes) @ (share * silent)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
