@@ -67,14 +67,19 @@ def _text_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     """Every single string of the runs that a text has to compare."""
     names = ["text_key", "text_check", "window", "digit", "start"]
     for batch in batches:
-        for key, check, packed, size, runs in zip(*batch.columns, strict=True):
-            data = _unpacked(packed, size)
-            for run in runs.as_py():
-                window = window_hashes(data, run["first"], run["last"], length).view(np.int64)
-                same = (np.full(len(window), v, t) for v, t in ((key.as_py(), np.int64), (check.as_py(), np.int32), (run["digit"], np.int32)))
-                own_key, own_check, digit = same
-                start = np.arange(run["first"], run["last"] + 1, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own_key, own_check, window, digit, start)], names)
+        for at in range(0, batch.num_rows, 64):
+            rows = []
+            for key, check, packed, size, runs in zip(*(c.slice(at, 64) for c in batch.columns), strict=True):
+                data = _unpacked(packed, size)
+                for run in runs.as_py():
+                    window = window_hashes(data, run["first"], run["last"], length)
+                    rows.append((key.as_py(), check.as_py(), run["digit"], run["first"], window))
+            *same, first, windows = zip(*rows, strict=True)
+            many = np.array([len(w) for w in windows])
+            key, check, digit = (np.repeat(np.array(x, t), many) for x, t in zip(same, (np.int64, np.int32, np.int32), strict=True))
+            start = np.arange(many.sum()) + np.repeat(np.array(first) - (np.cumsum(many) - many), many)
+            columns = (key, check, np.concatenate(windows).view(np.int64), digit, start.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
 def _unpacked(packed: pa.BinaryScalar, size: pa.Int32Scalar) -> bytes:
@@ -119,8 +124,9 @@ def repeated_starts(plain: DataFrame, texts: DataFrame, length: int) -> DataFram
         lambda batches: _text_windows(batches, length), "text_key long, text_check int, window long, digit int, start int"
     )
     times = F.count(F.lit(1)).over(Window.partitionBy("window", "digit"))
-    again = windows.withColumn("times", times).where("times > 1").select(*key, F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("one"))
-    found = again.groupBy(*key).agg(F.collect_list("one").alias("starts")).unionByName(known.select(*key, F.col("sure").alias("starts")))
+    again = windows.withColumn("times", times).where("times > 1").groupBy(*key).agg(F.collect_list("start").alias("starts"))
+    single = joined(F.transform("starts", lambda at: F.struct(at.alias("first"), at.alias("last"))))
+    found = again.select(*key, single.alias("starts")).unionByName(known.select(*key, F.col("sure").alias("starts")))
     return found.groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts")).where(F.size("starts") > 0)
 
 
@@ -144,7 +150,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([pa.compress(t.as_py().encode(), codec="zstd", asbytes=True) for t in texts], pa.binary())
+        codec = pa.Codec("zstd", compression_level=9)
+        return pa.array([codec.compress(t.as_py().encode(), asbytes=True) for t in texts], pa.binary())
 
     whole = F.coalesce(F.col(text), F.lit(""))
     # Texts are shuffled compressed; they weigh more than all that is found about them.

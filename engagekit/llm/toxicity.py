@@ -72,8 +72,8 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     """Posterior probability of the positive label per row of a 0/1 matrix of fired voters.
 
     Expectation maximisation of a model in which a voter fires with one
-    probability per label. Voters that still agree once the label is known
-    repeat each other; the weight of each is divided by how much it is repeated.
+    probability per label. Correlations between voters tell which of them repeat
+    each other; those share one voter's weight.
     """
     posterior = np.where(votes.any(axis=1), 0.5 + 0.5 * votes.mean(axis=1), 0.5 * prior)
 
@@ -82,13 +82,12 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
         sides = (posterior, 0.5), (1 - posterior, 0.01)
         return tuple((side @ votes + fired) / (side.sum() + 1) for side, fired in sides)
 
-    # Repetition is judged once, by the first guess: judged anew each round, it would feed on its own doubts.
-    on, off = rates()
-    left = votes - np.outer(posterior, on) - np.outer(1 - posterior, off)
-    spread = np.sqrt((left**2).mean(axis=0)) + 1e-6
-    shared = np.abs(left.T @ left / len(votes) / np.outer(spread, spread))
-    np.fill_diagonal(shared, 0)
-    share = 1 / (1 + np.where(shared > 0.1, shared, 0).sum(axis=1))
+    # Voters that nearly always fire together share the weight of one. Weaker ties follow from the label itself.
+    apart = votes - votes.mean(axis=0)
+    spread = np.sqrt((apart**2).mean(axis=0)) + 1e-6
+    tied = apart.T @ apart / len(votes) / np.outer(spread, spread)
+    np.fill_diagonal(tied, 1)
+    share = 1 / np.where(tied > 0.9, tied, 0).sum(axis=1)
     for _ in range(rounds):
         on, off = rates()
         fired, silent = np.log(on / off), np.log((1 - on) / (1 - off))
