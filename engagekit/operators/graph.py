@@ -100,7 +100,6 @@ def attention_rank(
     links = _cut(
         weighted.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-        .repartition("src")
     )
     nodes = (
         weighted.select(F.col("src").alias("node"))
@@ -138,6 +137,8 @@ def attention_rank(
         rank = nxt.drop("prev")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     return rank.select("node", "rank")
 
 

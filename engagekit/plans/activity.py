@@ -235,7 +235,9 @@ def profile_tier_history(spark: SparkSession, data_dir: str, days_per_load: int
 
     store = TableStore.for_dataset(spark, data_dir)
     rows = active_days(spark, data_dir)
-    loaded = set(store.partition_versions("profile_tier_days"))
+    merged = store.latest_commit("profile_tier_history")
+    # Days committed after the newest history were not merged before a stop and are loaded again.
+    loaded = {d for d, v in store.partition_versions("profile_tier_days").items() if merged is not None and v < merged.version}
     all_days = sorted(str(r[0]) for r in rows.select("ds").distinct().collect())
     pending = [d for d in all_days if d not in loaded]
     step = days_per_load or max(len(pending), 1)

@@ -12,7 +12,7 @@ from engagekit.operators.matching import match_within
 from engagekit.operators.sequence import sequence_number, with_neighbour
 from engagekit.plans import attribution
 from engagekit.plans.common import delivered_events, events, use_utc
-from engagekit.sources.tables import boost_sessions, event_day_range
+from engagekit.sources.tables import boost_sessions, days_around, event_day_range
 
 WEEK_START = "2025-03-24"
 WEEK_END = "2025-03-30"
@@ -131,7 +131,7 @@ def boost_attention_lift(
         add_minutes(F.col("event_ts"), -60).alias("_lo"),
         add_minutes(F.col("event_ts"), 60).alias("_hi"),
     )
-    att = attention_events(ev).select("target_profile_id", F.col("event_ts").alias("att_ts"), "event_name")
+    att = attention_events(ev).where(days_around("event_ts", start, end, before=1, after=1)).select("target_profile_id", F.col("event_ts").alias("att_ts"), "event_name")
     measures = {}
     for name, label in ATTENTION_KINDS.items():
         kind = F.col("event_name") == name
@@ -263,7 +263,6 @@ def boost_revenue_by_sku(
     purchases = raw.where(
         ci_equals("event_name", "purchase_completed")
         & ci_equals(F.col("_p.feature"), "boost")
-        & F.col("profile_id").isNotNull()
         & event_day_range("timestamp", start, end)
     )
     windows = purchases.select(
@@ -274,7 +273,8 @@ def boost_revenue_by_sku(
         F.col("_p.sku").alias("sku"),
         integer_id(F.col("_p.price_micros")).alias("price_micros"),
     )
-    att = attention_events(delivered_events(spark, data_dir)).select(
+    near = days_around("event_ts", start, end, before=1, after=1)
+    att = attention_events(delivered_events(spark, data_dir)).where(near).select(
         "target_profile_id", F.col("event_ts").alias("att_ts"), "event_name"
     )
     measures = {

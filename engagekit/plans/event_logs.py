@@ -28,13 +28,15 @@ def event_log_normalize(spark: SparkSession, data_dir: str, days: list[str] | No
     raw = event_log(spark, data_dir)
     if days:
         raw = raw.where(F.col("ds").cast("string").isin(list(days)))
+    else:
+        days = [str(r[0]) for r in raw.select("ds").distinct().collect()]
     normalized = normalize_events(raw)
     store = TableStore.for_dataset(spark, data_dir)
-    store.write_partitions(normalized, "event_log_normalized", "ds")
+    store.write_partitions(normalized, "event_log_normalized", "ds", partitions=list(days))
     quarantine = raw.where(~payload_is_object("params")).select(
         "event_id", "ds", "event_name", "params"
     )
-    store.write_partitions(quarantine, "event_log_quarantine", "ds")
+    store.write_partitions(quarantine, "event_log_quarantine", "ds", partitions=list(days))
     return store.read_partitioned("event_log_normalized", "ds").select(*NORMALIZED_COLUMNS)
 
 
@@ -230,7 +232,7 @@ VALIDATION_RULES = {
 def _rule_counts(table: str, df: DataFrame, flags: dict, weight: str | None = None) -> DataFrame:
     """One aggregate pass: rows and rows breaking each rule (``weight`` counts copies)."""
     w = F.col(weight) if weight else F.lit(1)
-    aggs = [F.sum(w).alias("n_rows")] + [
+    aggs = [F.coalesce(F.sum(w), F.lit(0)).alias("n_rows")] + [
         F.sum(F.when(cond, w).otherwise(0)).alias(rule) for rule, cond in flags.items()
     ]
     wide = df.agg(*aggs)

@@ -14,7 +14,7 @@ from engagekit.functions.columns import ci_isin, minute_diff
 from engagekit.operators.asof import earliest_after, latest_before
 from engagekit.operators.sequence import gap_sessions
 from engagekit.plans.common import current_or_build, delivered_events, events, run_key, use_utc
-from engagekit.sources.tables import active_days, day_range, event_day_range
+from engagekit.sources.tables import active_days, day_range, days_around, event_day_range
 
 WEEK_START = "2025-03-24"
 WEEK_END = "2025-03-30"
@@ -220,7 +220,8 @@ def tap_replies(spark: SparkSession, data_dir: str, start: str = WEEK_START, end
         "reply_key", _directed("target_profile_id", "profile_id")
     )
     replies = first_events(ev, ("tap_sent",) + CHAT_NAMES).where(
-        F.col("profile_id").isNotNull() & F.col("target_profile_id").isNotNull()
+        days_around("event_ts", start, end, after=BAND_HOURS // 24 + 1)
+        & F.col("profile_id").isNotNull() & F.col("target_profile_id").isNotNull()
     ).select(_directed("profile_id", "target_profile_id").alias("reply_key"), "event_ts", F.col("event_id").alias("reply_id"))
     nearest = earliest_after(taps, replies, "reply_key", "event_ts", ["reply_id"], strict=True)
     joined = taps.join(nearest, "_pid", "left")
@@ -265,7 +266,8 @@ def block_after_interaction(spark: SparkSession, data_dir: str, start: str = WEE
         cond = F.col("event_name").isin(list(group))
         kind_of = F.when(cond, label) if kind_of is None else kind_of.when(cond, label)
     contacts = first_events(ev, names).where(
-        F.col("profile_id").isNotNull() & F.col("target_profile_id").isNotNull()
+        days_around("event_ts", start, end, before=BAND_HOURS // 24 + 1)
+        & F.col("profile_id").isNotNull() & F.col("target_profile_id").isNotNull()
     ).select(F.concat(pair, F.lit("|"), kind_of).alias("key"), "event_ts", F.col("event_id").alias("contact_id"))
     latest = latest_before(points, contacts, "key", "event_ts", ["contact_id"], strict=False)
     hits = points.join(latest, "_pid", "left").withColumn(

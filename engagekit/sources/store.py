@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from engagekit.sources.schemas import SOURCE_SCHEMAS
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -53,10 +55,28 @@ def shared_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/engagekit"
 
 
-def dataset_tag(data_dir: str) -> str:
-    """Stable folder name for the results derived from one source folder."""
+def source_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    """Path, size and change time of every file of the sources in a folder."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in SOURCE_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """Folder name for the results derived from one source folder as its files are now.
+
+    Rows added to a source, also to a day loaded before, change the name, so no
+    table built from older rows is read again.
+    """
     clean = data_dir.rstrip("/")
-    digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
+    digest = hashlib.sha1(repr((clean, source_files(spark, clean))).encode()).hexdigest()[:16]
     base = clean.rsplit("/", 1)[-1] or "data"
     return f"{base}-{digest}"
 
@@ -82,7 +102,7 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "TableStore":
-        return cls(spark, f"{shared_root(spark)}/tables-{STORE_FORMAT}/{dataset_tag(data_dir)}")
+        return cls(spark, f"{shared_root(spark)}/tables-{STORE_FORMAT}/{dataset_tag(spark, data_dir)}")
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"

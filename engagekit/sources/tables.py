@@ -7,6 +7,8 @@ the read are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,12 @@ def event_day_range(ts: str | Column, start: str, end: str) -> Column:
     return (c >= lo) & (c < hi)
 
 
+def days_around(ts: str | Column, start: str, end: str, before: int = 0, after: int = 0) -> Column:
+    """``date(ts)`` in ``[start - before, end + after]``: the rows that a look-back or look-ahead can reach."""
+    shifted = (date.fromisoformat(day) + timedelta(days=n) for day, n in ((start, -before), (end, after)))
+    return event_day_range(ts, *map(str, shifted))
+
+
 def midnight_range(ts: str | Column, start: str, end: str) -> Column:
     """``ts`` from ``start`` 00:00:00 to ``end`` 00:00:00, both inclusive.
 
