@@ -69,7 +69,7 @@ def _text_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     for batch in batches:
         for at in range(0, batch.num_rows, 64):
             rows = []
-            for key, check, packed, size, runs in zip(*(c.slice(at, 64) for c in batch.columns), strict=True):
+            for key, check, packed, size, runs, _ in zip(*(c.slice(at, 64) for c in batch.columns), strict=True):
                 data = _unpacked(packed, size)
                 for run in runs.as_py():
                     window = window_hashes(data, run["first"], run["last"], length)
@@ -118,8 +118,9 @@ def repeated_starts(plain: DataFrame, texts: DataFrame, length: int) -> DataFram
         )
         .select(*key, joined("sure").alias("sure"), "runs")
     )
-    # Equal texts would repeat each other's strings; one of them stands for all.
-    asked = texts.join(known.where(F.size("runs") > 0), key).dropDuplicates(key).select(*key, "packed", "size", "runs")
+    # Equal texts would repeat each other's strings; one of them stands for all. The id is not needed here, but with
+    # the same columns as in the last join the texts are shuffled once for both.
+    asked = texts.join(known.where(F.size("runs") > 0), key).dropDuplicates(key).select(*key, "packed", "size", "runs", "doc_id")
     windows = asked.mapInArrow(
         lambda batches: _text_windows(batches, length), "text_key long, text_check int, window long, digit int, start int"
     )
