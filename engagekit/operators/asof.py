@@ -50,9 +50,10 @@ def earliest_after(
     hit = F.when(F.col("_kind") == 1, F.struct(F.col("_t").alias("ts"), *[F.col(c) for c in payload]))
     u = u.withColumn("_hit", hit)
     lo = 1 if strict else 0
-    within = Window.partitionBy("_k", "_day").orderBy("_us").rangeBetween(lo, Window.unboundedFollowing)
+    # Latest first, so that the frame only ever grows and each row is visited once.
+    within = Window.partitionBy("_k", "_day").orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -lo)
     per_day = u.groupBy("_k", "_day").agg(F.min("_hit").alias("_dmin"))
-    later = Window.partitionBy("_k").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("_k").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select("_k", "_day", F.min("_dmin").over(later).alias("_carry"))
     scanned = (
         u.join(carry, ["_k", "_day"])

@@ -142,122 +142,78 @@ def attention_rank(
     return rank.select("node", "rank")
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, label)``: community labels by label propagation over undirected edges.
 
-    Every node starts with its own id as label; each round it takes the label
-    with the largest vote among its neighbours and itself, the smaller label on
-    ties (Raghavan, Albert and Kumara, Phys. Rev. E 76, 2007). A neighbour's
-    vote weighs one over its degree, so a profile that contacted thousands
-    does not pull them all into one community. Rounds stop early when no label
-    changes. Votes per node are aggregated, not collected, so a node with
-    millions of neighbours is no harder than many nodes with few.
+    Every node starts with its own id as label and moves to the label with the
+    most votes among its neighbours and itself when that beats its present one
+    (Raghavan, Albert and Kumara, Phys. Rev. E 76, 2007); the smaller label wins
+    ties. The vote between two nodes weighs one over the product of their
+    degrees, so a profile that contacted thousands does not pull them all into
+    one community. As that weight is the same both ways, every single move
+    raises the total weight inside communities, and the process ends. Only half
+    of the nodes, drawn anew by a hash, may move in a round: neighbours that
+    move together could swap labels for ever. Raises if labels still change
+    after ``max_rounds``. Votes per node are aggregated, not collected, so a
+    node with millions of neighbours is no harder than many nodes with few.
     """
-    d = _cut(both_directions(edges))
+    d = both_directions(edges)
     deg = d.groupBy("u").agg((1.0 / F.count(F.lit(1))).alias("w"))
     voters = _cut(d.join(deg.select(F.col("u").alias("v"), "w"), "v"))
     labels = _cut(deg.select(F.col("u").alias("node"), F.col("u").alias("label"), "w"))
-    for _ in range(rounds):
+    for number in range(max_rounds):
         votes = (
             voters.join(labels.select(F.col("node").alias("v"), "label"), "v")
             .select(F.col("u").alias("node"), "label", "w")
             .unionByName(labels.select("node", "label", "w"))
             .groupBy("node", "label")
-            .agg(F.sum("w").alias("score"))
+            .agg(F.round(F.sum("w"), 9).alias("score"))
+        )
+        own = labels.select("node", "w", F.col("label").alias("present"))
+        ranked = votes.join(own, "node").groupBy("node", "w", "present").agg(
+            F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("best"),
+            F.max(F.when(F.col("label") == F.col("present"), F.col("score"))).alias("held"),
+        )
+        better = F.col("best.score") > F.col("held")
+        turn = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0
+        nxt = _cut(
+            ranked.select(
+                "node", F.when(better & turn, -F.col("best.neg")).otherwise(F.col("present")).alias("label"), "w",
+                better.alias("unsettled"),
+            )
         )
-        best = votes.groupBy("node").agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b"))
-        nxt = _cut(best.select("node", (-F.col("b.neg")).alias("label")).join(labels.select("node", "w"), "node"))
-        moved = nxt.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = nxt
-        if moved == 0:
+        labels = nxt.drop("unsettled")
+        if nxt.where("unsettled").isEmpty():
             break
+    else:
+        raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
     return labels.select("node", "label")
 
 
-def two_hop_reach(edges: DataFrame, hot_degree: int = 200) -> DataFrame:
+def two_hop_reach(edges: DataFrame) -> DataFrame:
     """``(node, degree, two_hop)`` over undirected edges ``(u, v)``.
 
-    ``two_hop`` counts the nodes at distance exactly two. The reach of a node
-    is the union of its neighbours' neighbourhoods. Through a middle node of
-    degree at most ``hot_degree`` the pairs of its neighbours are listed
-    (at most ``hot_degree`` squared per middle). A middle above it is never
-    expanded: each node instead carries the sorted set of its hot neighbours,
-    nodes with the same set are counted together, and the size of a union of
-    hot neighbourhoods is the number of nodes whose hot set overlaps it. The
-    answer is exact for any threshold; the threshold only moves work between
-    the two paths.
+    ``two_hop`` counts the nodes at distance exactly two. The neighbours of a
+    node are kept as bitmaps, one per block of 32,768 ids that holds any. A
+    node's own bitmaps and those of its neighbours, united per block, hold the
+    node, its neighbours and everything two steps away. An edge thus carries at
+    most one bitmap per block of ids, and no pair of nodes is ever listed.
     """
     d = _cut(both_directions(edges))
-    deg = d.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
-    hot = deg.where(F.col("degree") > hot_degree).select(F.col("u").alias("h"))
-
-    # Hot neighbours of every node that has one.
-    hs = _cut(
-        d.join(hot, d["v"] == hot["h"], "left_semi")
-        .groupBy("u")
-        .agg(F.array_sort(F.collect_set("v")).alias("hs"))
-    )
-    # Size of the union of the hot neighbourhoods named by each distinct hot set.
-    family = hs.groupBy("hs").agg(F.count(F.lit(1)).alias("n"))
-    members = family.select(F.col("hs").alias("sig"), "n", F.explode("hs").alias("h"))
-    wanted = family.select(F.col("hs").alias("S"), F.explode("hs").alias("h"))
-    reach = (
-        wanted.join(members, "h")
-        .select("S", "sig", "n")
-        .distinct()
-        .groupBy("S")
-        .agg(F.sum("n").alias("hot_reach"))
-    )
-    hot_reach = hs.join(reach, hs["hs"] == reach["S"]).select(
-        "u", (F.col("hot_reach") - 1).alias("hot_reach")
-    )
-
-    # Nodes two steps away through a cold middle, not already in the hot reach.
-    mids = d.select(F.col("v").alias("mid"), F.col("u").alias("x")).join(
-        hot, F.col("mid") == hot["h"], "left_anti"
-    )
-    pairs = (
-        mids.alias("l")
-        .join(mids.alias("r"), "mid")
-        .where(F.col("l.x") != F.col("r.x"))
-        .select(F.col("l.x").alias("u"), F.col("r.x").alias("w"))
-        .distinct()
-    )
-    hs_u = hs.select("u", F.col("hs").alias("hs_u"))
-    hs_w = hs.select(F.col("u").alias("w"), F.col("hs").alias("hs_w"))
-    neighbour = d.select("u", F.col("v").alias("w"), F.lit(True).alias("nb"))
-    outside_hot = ~F.coalesce(F.arrays_overlap("hs_u", "hs_w"), F.lit(False))
-    cold = (
-        pairs.join(hs_u, "u", "left")
-        .join(hs_w, "w", "left")
-        .join(neighbour, ["u", "w"], "left")
-        .groupBy("u")
-        .agg(
-            F.count(F.when(outside_hot, 1)).alias("cold_reach"),
-            F.count(F.when(outside_hot & F.col("nb"), 1)).alias("cold_nbrs"),
+    near = _cut(
+        d.groupBy(F.col("u").alias("node"), F.bitmap_bucket_number("v").alias("block")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("v")).alias("near")
         )
     )
-    # Neighbours that the hot reach already contains.
-    hot_nbrs = (
-        d.join(hs_u, "u")
-        .join(hs_w, d["v"] == hs_w["w"])
-        .where(F.arrays_overlap("hs_u", "hs_w"))
-        .groupBy("u")
-        .agg(F.count(F.lit(1)).alias("hot_nbrs"))
+    degree = d.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    onwards = d.join(near.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "block", "near")
+    reached = (
+        onwards.unionByName(near)
+        .groupBy("node", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("near")).alias("n"))
+        .groupBy("node")
+        .agg(F.sum("n").alias("reached"))
     )
-    z = F.lit(0)
-    return (
-        deg.join(hot_reach, "u", "left")
-        .join(cold, "u", "left")
-        .join(hot_nbrs, "u", "left")
-        .select(
-            F.col("u").alias("node"),
-            "degree",
-            (
-                F.coalesce("hot_reach", z)
-                + F.coalesce("cold_reach", z)
-                - F.coalesce("hot_nbrs", z)
-                - F.coalesce("cold_nbrs", z)
-            ).cast("bigint").alias("two_hop"),
-        )
+    return degree.join(reached, "node").select(
+        "node", "degree", (F.col("reached") - F.col("degree") - 1).alias("two_hop")
     )

@@ -47,10 +47,10 @@ def attention_edges(ev: DataFrame) -> DataFrame:
     return rows.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def two_hop_reach(spark: SparkSession, data_dir: str, hot_degree: int = 200) -> DataFrame:
+def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per profile: distinct tap/chat partners, and profiles exactly two steps away."""
     use_utc(spark)
-    counts = reach_counts(contact_edges(events(spark, data_dir)), hot_degree=hot_degree)
+    counts = reach_counts(contact_edges(events(spark, data_dir)))
     return counts.select(F.col("node").alias("profile_id"), "degree", "two_hop")
 
 
@@ -71,14 +71,14 @@ def profile_attention_rank(spark: SparkSession, data_dir: str, damping: float =
     return rank.select(F.col("node").alias("profile_id"), "rank")
 
 
-def interaction_communities(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def interaction_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per profile of the tap/chat graph: a community label and the community's size.
 
     Communities come from label propagation; a community is named by the
     profile id whose label spread through it.
     """
     use_utc(spark)
-    labels = label_propagation(contact_edges(events(spark, data_dir)), rounds=rounds)
+    labels = label_propagation(contact_edges(events(spark, data_dir)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("profile_id"), F.col("label").alias("community_id"), "community_size"

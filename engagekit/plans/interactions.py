@@ -292,18 +292,9 @@ def app_sessions(
     rows = (
         delivered_events(spark, data_dir)
         .where(F.col("profile_id").isNotNull() & event_day_range("event_ts", start, end))
-        .select("event_id", "ds", "profile_id", "event_ts", "event_name")
+        .select("profile_id", "event_ts", "event_name")
     )
-    return session_summary(gap_sessions(rows, "profile_id", "event_ts", "event_id", gap_minutes))
-
-
-def session_summary(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("profile_id", "session_seq").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct(F.lower("event_name")).alias("n_names"),
-    ).drop("session_seq")
+    return gap_sessions(rows, "profile_id", "event_ts", "event_name", gap_minutes)
 
 
 def approx_distinct_viewers_daily(

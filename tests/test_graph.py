@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from engagekit.operators.graph import attention_rank, connected_components, two_hop_reach, undirected
+from engagekit.operators.graph import attention_rank, connected_components, label_propagation, two_hop_reach, undirected
 from engagekit.plans import graph
 from engagekit.plans.common import delivered_events, events
 
@@ -51,7 +50,7 @@ def _edges(spark, rows):
 
 
 # A hub (1) with many spokes, a second hub (2) sharing some spokes, a triangle,
-# a chain and a separate pair, so that both the hot and the cold path are used.
+# a chain and a separate pair, so that hubs meet long paths.
 SMALL_GRAPH = (
     [(1, x) for x in range(10, 30)]
     + [(2, x) for x in range(20, 40)]
@@ -59,17 +58,18 @@ SMALL_GRAPH = (
 )
 
 
-@pytest.mark.parametrize("hot_degree", [0, 3, 1000])
-def test_two_hop_reach_matches_brute_force_at_any_threshold(spark, hot_degree):
-    got = {r.node: (r.degree, r.two_hop) for r in two_hop_reach(_edges(spark, SMALL_GRAPH), hot_degree).collect()}
-    adj = _adjacency([(a, b) for a, b in SMALL_GRAPH if a is not None and b is not None and a != b])
+def test_two_hop_reach_matches_brute_force(spark):
+    far = 10**12  # ids that lie in other blocks
+    rows = SMALL_GRAPH + [(1, far), (far, far + 40000), (far + 40000, -7), (0, -7)]
+    got = {r.node: (r.degree, r.two_hop) for r in two_hop_reach(_edges(spark, rows)).collect()}
+    adj = _adjacency([(a, b) for a, b in rows if a is not None and b is not None and a != b])
     assert got == _brute_two_hop(adj)
 
 
 def test_two_hop_reach_job_matches_brute_force(spark, sf001):
     edges = graph.contact_edges(events(spark, sf001))
     adj = _adjacency([(r.u, r.v) for r in edges.collect()])
-    got = {r.profile_id: (r.degree, r.two_hop) for r in graph.two_hop_reach(spark, sf001, hot_degree=20).collect()}
+    got = {r.profile_id: (r.degree, r.two_hop) for r in graph.two_hop_reach(spark, sf001).collect()}
     assert got == _brute_two_hop(adj)
     assert max(d for d, _ in got.values()) > 20
 
@@ -135,3 +135,12 @@ def test_communities_cover_every_profile_once(spark, sf001):
     for r in rows:
         sizes[r.community_id] += 1
     assert all(r.community_size == sizes[r.community_id] for r in rows)
+
+
+def test_communities_are_the_planted_groups(spark):
+    """Five rings of ten, each fully linked inside and joined to the next by one edge."""
+    inside = [(10 * g + a, 10 * g + b) for g in range(5) for a in range(10) for b in range(a)]
+    between = [(10 * g, 10 * ((g + 1) % 5) + 5) for g in range(5)]
+    labels = {r.node: r.label for r in label_propagation(_edges(spark, inside + between)).collect()}
+    assert [len({labels[10 * g + a] for a in range(10)}) for g in range(5)] == [1] * 5
+    assert len(set(labels.values())) == 5
