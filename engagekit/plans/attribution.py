@@ -180,6 +180,11 @@ def boost_purchaser_summary(
     return publish(spark, data_dir, "boost_purchaser_summary", table, key)
 
 
+def _last_day(whole_end_day: bool) -> dict:
+    """What the last-day option adds to a run key; nothing by default."""
+    return {"whole_end_day": True} if whole_end_day else {}
+
+
 def _buyers(spark, data_dir, start, end) -> DataFrame:
     key = run_key("boost_purchaser_summary", data_dir=data_dir, start=start, end=end)
     return current_or_build(
@@ -194,32 +199,42 @@ def boost_inbound_attribution(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     minutes: int = BOOST_MINUTES,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Build and write the inbound table from the buyer table of the same dates."""
     use_utc(spark)
     buyers = _buyers(spark, data_dir, start, end)
-    table = inbound_attention(events(spark, data_dir), buyers, start, end, minutes)
-    key = run_key("boost_inbound_attribution", data_dir=data_dir, start=start, end=end, minutes=minutes)
+    table = inbound_attention(events(spark, data_dir), buyers, start, end, minutes, whole_end_day)
+    key = run_key(
+        "boost_inbound_attribution", data_dir=data_dir, start=start, end=end, minutes=minutes, **_last_day(whole_end_day)
+    )
     return publish(spark, data_dir, "boost_inbound_attribution", table, key)
 
 
-def _inbound(spark, data_dir, start, end, minutes=BOOST_MINUTES) -> DataFrame:
-    key = run_key("boost_inbound_attribution", data_dir=data_dir, start=start, end=end, minutes=minutes)
+def inbound_table(spark, data_dir, start, end, minutes=BOOST_MINUTES, whole_end_day=False) -> DataFrame:
+    """The inbound table of these dates, built first unless its current version is that very run's."""
+    key = run_key(
+        "boost_inbound_attribution", data_dir=data_dir, start=start, end=end, minutes=minutes, **_last_day(whole_end_day)
+    )
     return current_or_build(
         spark, data_dir, "boost_inbound_attribution", key,
-        lambda: boost_inbound_attribution(spark, data_dir, start, end, minutes),
+        lambda: boost_inbound_attribution(spark, data_dir, start, end, minutes, whole_end_day),
     )
 
 
 def boost_outbound_attribution(
-    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Build and write the outbound table from the buyer and inbound tables of the same dates."""
     use_utc(spark)
     buyers = _buyers(spark, data_dir, start, end)
-    inbound = _inbound(spark, data_dir, start, end)
-    table = outbound_replies(events(spark, data_dir), buyers, inbound, start, end)
-    key = run_key("boost_outbound_attribution", data_dir=data_dir, start=start, end=end)
+    inbound = inbound_table(spark, data_dir, start, end, whole_end_day=whole_end_day)
+    table = outbound_replies(events(spark, data_dir), buyers, inbound, start, end, whole_end_day)
+    key = run_key("boost_outbound_attribution", data_dir=data_dir, start=start, end=end, **_last_day(whole_end_day))
     return publish(spark, data_dir, "boost_outbound_attribution", table, key)
 
 
@@ -235,7 +250,7 @@ def boost_attribution_chain(
     """
     use_utc(spark)
     _buyers(spark, data_dir, start, end)
-    _inbound(spark, data_dir, start, end)
+    inbound_table(spark, data_dir, start, end)
     key = run_key("boost_outbound_attribution", data_dir=data_dir, start=start, end=end)
     return current_or_build(
         spark, data_dir, "boost_outbound_attribution", key,

@@ -1,8 +1,12 @@
 """Boost reports: session history, repurchase gaps, attention lift, reconciliation,
-daily purchases, attributed share and response rate."""
+daily purchases, attributed share, response rate, weekly headline figures, returning
+engagers and the lasting effect of a first boost."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from engagekit.operators.matching import match_within
 from engagekit.operators.sequence import sequence_number, with_neighbour
 from engagekit.plans import attribution
 from engagekit.plans.common import delivered_events, events, use_utc
-from engagekit.sources.tables import boost_sessions, days_around, event_day_range
+from engagekit.sources.store import TableStore
+from engagekit.sources.tables import active_days, boost_sessions, day_range, days_around, event_day_range
 
 WEEK_START = "2025-03-24"
 WEEK_END = "2025-03-30"
@@ -203,7 +208,7 @@ def boost_attributed_share(
     spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END
 ) -> DataFrame:
     """Per buyer: inbound rows, boosted rows, latest-boost rows and the boosted share."""
-    inbound = attribution._inbound(spark, data_dir, start, end)
+    inbound = attribution.inbound_table(spark, data_dir, start, end)
     agg = inbound.groupBy("target_profile_id").agg(
         F.count(F.lit(1)).alias("n_inbound"),
         F.count(F.when(F.col("is_boost") == 1, 1)).alias("n_boosted"),
@@ -216,7 +221,7 @@ def boost_response_rate(
     spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END
 ) -> DataFrame:
     """Per buyer: profiles that engaged during a boost, and how many of them the buyer answered."""
-    inbound = attribution._inbound(spark, data_dir, start, end)
+    inbound = attribution.inbound_table(spark, data_dir, start, end)
     key = attribution.run_key("boost_outbound_attribution", data_dir=data_dir, start=start, end=end)
     outbound = attribution.current_or_build(
         spark, data_dir, "boost_outbound_attribution", key,
@@ -289,3 +294,146 @@ def boost_revenue_by_sku(
         (F.sum("price_micros") / F.lit(1_000_000.0)).alias("revenue"),
         *[F.sum(F.coalesce(label, F.lit(0))).cast("bigint").alias(label) for label in ATTENTION_KINDS.values()],
     )
+
+
+def boost_engager_return(
+    spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END, days: int = 7
+) -> DataFrame:
+    """Profiles that viewed, tapped or chatted a boosted buyer: when they were next active, and if within ``days``.
+
+    Activity on the day of the first engagement is no return. Profiles that
+    never show up again stay, with ``returned`` 0.
+    """
+    use_utc(spark)
+    boosted = attribution.inbound_table(spark, data_dir, start, end).where(
+        (F.col("is_boost") == 1) & (F.col("actor_profile_id") != F.col("target_profile_id"))
+    )
+    engagers = boosted.groupBy(F.col("actor_profile_id").alias("profile_id")).agg(
+        F.min("event_ts").alias("first_engaged_ts"), F.count_distinct("target_profile_id").alias("n_buyers")
+    )
+    first_day = F.to_date("first_engaged_ts")
+    later = (
+        active_days(spark, data_dir)
+        .where(F.col("ds") > F.lit(start).cast("date"))
+        .select("profile_id", "ds")
+        .join(engagers, "profile_id")
+        .where(F.col("ds") > first_day)
+        .groupBy("profile_id")
+        .agg(F.min("ds").alias("next_active_ds"))
+    )
+    back = F.col("next_active_ds") <= F.date_add(first_day, days)
+    return engagers.join(later, "profile_id", "left").select(
+        "profile_id", "first_engaged_ts", "n_buyers", "next_active_ds", F.when(back, 1).otherwise(0).alias("returned")
+    )
+
+
+def boost_weekly_scorecard(
+    spark: SparkSession, data_dir: str, first: str = SPAN_START, last: str = SPAN_END
+) -> DataFrame:
+    """One row of boost headline figures per week from ``first`` (a Monday) to ``last``.
+
+    Each week runs the attribution chain on its own, its last day included, and
+    replaces only its own partition of the three ``weekly_*`` tables.
+    """
+    use_utc(spark)
+    store = TableStore.for_dataset(spark, data_dir)
+    ev, sessions = events(spark, data_dir), boost_sessions(spark, data_dir)
+
+    def written(rows: DataFrame, name: str, week: str) -> DataFrame:
+        tagged = rows.withColumn("week_start", F.lit(week).cast("date"))
+        path = store.write_partitions(tagged, name, "week_start", partitions=[week])
+        return tagged.limit(0) if path is None else spark.read.schema(tagged.schema).parquet(path)
+
+    figures = []
+    monday = date.fromisoformat(first)
+    while monday <= date.fromisoformat(last):
+        week, sunday = str(monday), str(monday + timedelta(days=6))
+        buyers = written(attribution.summarize_purchasers(ev, sessions, week, sunday), "weekly_boost_purchasers", week)
+        inbound = written(
+            attribution.inbound_attention(ev, buyers, week, sunday, whole_end_day=True), "weekly_boost_inbound", week
+        )
+        outbound = written(
+            attribution.outbound_replies(ev, buyers, inbound, week, sunday, whole_end_day=True),
+            "weekly_boost_outbound", week,
+        )
+        known = F.col("profile_id").isNotNull()
+        counted = [
+            buyers.agg(
+                F.count("profile_id").alias("n_buyers"),
+                F.count(F.when(known & (F.col("n_purchases") > 1), 1)).alias("n_repeat_buyers"),
+                F.sum("n_purchases").alias("n_purchases"),
+            )
+        ]
+        for kind, rows in (("inbound", inbound), ("outbound", outbound)):
+            boosted = F.count(F.when(F.col("is_boost") == 1, 1))
+            counted.append(rows.agg(F.count(F.lit(1)).alias(f"n_{kind}"), boosted.alias(f"n_{kind}_boosted")))
+        figures += [c.withColumn("week_start", F.lit(week).cast("date")) for c in counted]
+        monday += timedelta(days=7)
+    names = ("n_buyers", "n_repeat_buyers", "n_purchases", "n_inbound", "n_inbound_boosted", "n_outbound", "n_outbound_boosted")
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    weeks = every.groupBy("week_start").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    share = F.when(F.col("n_inbound") > 0, F.col("n_inbound_boosted") / F.col("n_inbound"))
+    return weeks.withColumn("boosted_share", share)
+
+
+def boost_after_effect(
+    spark: SparkSession, data_dir: str, start: str = "2025-03-10", end: str = "2025-04-06", days: int = 7
+) -> DataFrame:
+    """Attention gained from the ``days`` before a first boost to the ``days`` after it, against profiles that never boosted.
+
+    Controls share the buyer's country and tier on the day of the boost. Their
+    change is summed once per day, country and tier, so no buyer is ever paired
+    with its controls.
+    """
+    use_utc(spark)
+    ev = delivered_events(spark, data_dir)
+    buyers = (
+        boost_purchase_events(ev)
+        .groupBy("profile_id")
+        .agg(F.to_date(F.min("event_ts")).alias("boost_day"))
+        .checkpoint(eager=True)
+    )
+    received = (
+        ev.where(
+            ci_isin("event_name", ATTENTION_KINDS)
+            & F.col("target_profile_id").isNotNull()
+            & days_around("event_ts", start, end, before=days, after=days)
+        )
+        .groupBy(F.col("target_profile_id").alias("profile_id"), F.to_date("event_ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Each day's attention counts for the boost days up to a week before it and against those after it.
+    offsets = F.array(*[F.lit(n) for n in range(-days, days + 1) if n])
+    change = (
+        received.withColumn("offset", F.explode(offsets))
+        .select("profile_id", F.date_sub("day", F.col("offset")).alias("ds"), (F.signum("offset") * F.col("n")).alias("n"))
+        .where(day_range("ds", start, end))
+        .groupBy("profile_id", "ds")
+        .agg(F.sum("n").cast("long").alias("change"))
+    )
+    traits = (
+        active_days(spark, data_dir)
+        .where(day_range("ds", start, end))
+        .groupBy("profile_id", "ds")
+        .agg(F.min(F.upper("country")).alias("country"), F.min(F.lower("app_category")).alias("tier"))
+    )
+    controls = (
+        traits.join(buyers, "profile_id", "left_anti")
+        .join(change, ["profile_id", "ds"], "left")
+        .groupBy("ds", "country", "tier")
+        .agg(F.count(F.lit(1)).alias("n_controls"), F.avg(F.coalesce("change", F.lit(0))).alias("control_change"))
+    )
+    boosted = buyers.where(day_range("boost_day", start, end)).withColumnRenamed("boost_day", "ds")
+    return (
+        boosted.join(traits, ["profile_id", "ds"], "left")
+        .join(change, ["profile_id", "ds"], "left")
+        .join(controls, ["ds", "country", "tier"], "left")
+        .select(
+            "profile_id",
+            F.col("ds").alias("boost_day"),
+            F.coalesce("change", F.lit(0)).cast("long").alias("change"),
+            F.coalesce("n_controls", F.lit(0)).cast("long").alias("n_controls"),
+            "control_change",
+            (F.coalesce("change", F.lit(0)) - F.col("control_change")).alias("lift"),
+        )
+    )

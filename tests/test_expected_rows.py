@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from engagekit.plans import attribution, cohorts, event_logs, filters
+from engagekit.plans import attribution, boost_reports, cohorts, event_logs, filters, funnel
 from engagekit.sources.schemas import SOURCE_SCHEMAS
 
 NOON = datetime(2025, 3, 20, 12)
@@ -100,3 +100,98 @@ def test_rows_added_to_a_loaded_day_are_read(spark, tables):
     )
     assert event_logs.event_log_daily_upsert(spark, folder).count() == 4
     assert attribution.boost_inbound_attribution(spark, folder, **days).count() == 2
+
+
+def day(n) -> date:
+    return NOON.date() + timedelta(days=n)
+
+
+def test_engagers_return_within_a_week_or_not(spark, tables):
+    seen = lambda number, profile, minutes, target=7: event(number, profile, "profile_viewed", minutes, pii_target_profile_id=str(target))
+    folder = tables(
+        event_log=[
+            event(1, 7, "purchase_completed", 0, feature="boost"), event(2, 8, "purchase_completed", 0, feature="boost"),
+            seen(3, 1, 5), seen(4, 1, 9, 8), seen(5, 2, 5), seen(6, 3, 5), seen(7, 4, 90), seen(8, 7, 5), seen(9, None, 5), seen(10, 5, 5),
+        ],
+        active_days=[
+            active(1), active(1, day(7)), active(1, day(7), "e"), active(1, day(9)), active(2, day(8)), active(3), active(4, day(1)),
+        ],
+        boost_sessions=[(1, 7, NOON, None, 1, 1, 1)],
+    )
+    got = boost_reports.boost_engager_return(spark, folder, "2025-03-18", "2025-03-22").collect()
+    assert sorted((r.profile_id, r.n_buyers, str(r.next_active_ds), r.returned) for r in got) == [
+        (1, 2, str(day(7)), 1), (2, 1, str(day(8)), 0), (3, 1, "None", 0), (5, 1, "None", 0),
+    ]
+
+
+def test_weekly_figures_are_independent_and_whole(spark, tables):
+    week = 7 * 24 * 60
+    view = lambda number, minutes: event(number, 1, "profile_viewed", minutes, pii_target_profile_id="7")
+    sunday_evening = (3 * 24 + 8) * 60
+    folder = tables(
+        event_log=[
+            event(1, 7, "purchase_completed", 0, feature="boost"), event(2, 7, "purchase_completed", 60, feature="boost"),
+            event(3, None, "purchase_completed", 0, feature="boost"),
+            event(4, 7, "purchase_completed", 2 * week, day(14), feature="boost"),
+            view(5, 5), view(6, sunday_evening), view(7, week), view(8, 2 * week + 61),
+            event(9, 7, "tap_sent", 10, pii_target_profile_id="1"), event(10, 7, "tap_sent", 1, pii_target_profile_id="1"),
+        ],
+        boost_sessions=[(1, 7, NOON, None, 1, 1, 1)],
+    )
+    got = boost_reports.boost_weekly_scorecard(spark, folder, "2025-03-17", "2025-04-06").orderBy("week_start").collect()
+    assert [tuple(r)[1:] for r in got] == [(1, 1, 3, 2, 1, 2, 1, 0.5), (0, 0, 0, 0, 0, 0, 0, None), (1, 0, 1, 1, 0, 0, 0, 0.0)]
+
+
+def test_change_after_a_first_boost_against_like_profiles(spark, tables):
+    tap = lambda number, target, days: event(number, 9, "tap_sent", days * 24 * 60, day(days), pii_target_profile_id=str(target))
+    folder = tables(
+        event_log=[
+            event(1, 7, "purchase_completed", 0, feature="Boost"), event(2, 7, "purchase_completed", 3000, feature="boost"),
+            event(3, 8, "purchase_completed", 0, feature="boost"),
+            tap(4, 7, 1), tap(5, 7, 7), tap(5, 7, 7), tap(6, 7, 8), tap(7, 7, 0), tap(8, 7, -7), tap(9, 7, -8),
+            tap(10, 1, 2), tap(11, 1, 3), tap(12, 1, 4), tap(13, 3, 4), tap(14, 8, 2),
+        ],
+        active_days=[active(7), active(8, country=None), active(1), active(2, tier="xtra"), active(2, device="e"), active(3, country="NZL"), active(4, day(1))],
+    )
+    got = boost_reports.boost_after_effect(spark, folder).collect()
+    assert sorted(tuple(r) for r in got) == [(7, NOON.date(), 1, 2, 1.5, -0.5), (8, NOON.date(), 1, 0, None, None)]
+
+
+def test_views_count_once_however_much_follows(spark, tables):
+    to = lambda number, name, minutes, target: event(number, 1, name, minutes, pii_target_profile_id=target)
+    folder = tables(
+        active_days=[active(1), active(7)],
+        event_log=[
+            event(1, 7, "purchase_completed", 0, feature="boost"),
+            to(2, "profile_viewed", 5, "7"), to(3, "profile_viewed", 90, " 7"), to(4, "profile_viewed", 95, "n/a"), to(5, "profile_viewed", 5, "6"),
+            to(6, "tap_sent", 5, 7), to(7, "chat_sent", 6, "7"), to(8, "profile_blocked", 90, "7"), to(9, "tap_sent", 4, "6"),
+        ],
+    )
+    got = cohorts.boosted_view_outcomes(spark, folder).collect()
+    assert sorted(tuple(r) for r in got) == [("free", 0, 2, 0, 1, 0.0, 0.5), ("free", 1, 1, 1, 1, 1.0, 1.0)]
+
+
+def test_outcomes_name_the_tier_of_the_tapped_profile(spark, tables):
+    when = datetime(2025, 3, 25, 12)
+    row = lambda number, actor, name, minutes, target: (
+        number, actor, when + timedelta(minutes=minutes), when.date(), name, "Free", "ios", json.dumps({"pii_target_profile_id": target})
+    )
+    folder = tables(
+        event_log=[
+            row(1, 1, "tap_sent", 0, 2), row(2, 2, "chat_new_thread", 5, 1), row(3, 1, "tap_sent", 0, 3), row(4, 3, "chat_new_thread", 5, 1),
+            row(5, 3, "tap_sent", 0, 2), row(6, 3, "tap_sent", 0, None),
+        ],
+        active_days=[active(1, when.date(), tier="Xtra"), active(2, when.date(), tier="Free"), active(3, when.date(), tier="Unlimited")],
+    )
+    got = {r.connection_type: (r.n_pairs, round(r.share, 3)) for r in funnel.tap_chat_outcome_mix(spark, folder).collect()}
+    start = "single tap, chat started by "
+    assert got == {start + "Free tap receiver": (1, 0.333), start + "Xtra/UL tap receiver": (1, 0.333), "single tap, no chat": (1, 0.333)}
+
+
+def test_filter_adoption_counts_every_active_profile_once(spark, tables):
+    folder = tables(
+        active_days=[active(1), active(1, device="e"), active(1, tier="Free"), active(2), active(3, tier=None)],
+        event_log=[event(1, 1, "cascade_filtered"), event(1, 1, "cascade_filtered"), event(2, 2, "Cascade_Filtered"), event(3, 4, "cascade_filtered")],
+    )
+    got = {r.app_category: (r.n_active, r.n_filtering, r.adoption) for r in filters.filter_adoption(spark, folder).collect()}
+    assert got == {"xtra": (2, 1, 0.5), "free": (1, 1, 1.0), None: (1, 0, 0.0)}
