@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.sources.schemas import SOURCE_SCHEMAS
+from engagekit.sources.tables import catalog_dir, read_source, source_path
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -58,9 +59,13 @@ def shared_root(spark: SparkSession) -> str:
 def source_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
     """Path, size and change time of every file of the sources in a folder."""
     jvm = spark.sparkContext._jvm
+    if data_dir.startswith(catalog_dir("")):
+        paths = [file for name in SOURCE_SCHEMAS for file in read_source(spark, data_dir, name).inputFiles()]
+    else:
+        paths = [source_path(data_dir, name) for name in SOURCE_SCHEMAS]
     found = []
-    for name in SOURCE_SCHEMAS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    for name in paths:
+        path = jvm.org.apache.hadoop.fs.Path(name)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         files = fs.listFiles(path, True) if fs.exists(path) else None
         while files is not None and files.hasNext():
@@ -77,7 +82,7 @@ def dataset_tag(spark: SparkSession, data_dir: str) -> str:
     """
     clean = data_dir.rstrip("/")
     digest = hashlib.sha1(repr((clean, source_files(spark, clean))).encode()).hexdigest()[:16]
-    base = clean.rsplit("/", 1)[-1] or "data"
+    base = clean.rsplit("/", 1)[-1].replace(":", "-") or "data"
     return f"{base}-{digest}"
 
 
@@ -148,11 +153,15 @@ class TableStore:
         latest = self.latest_commit(name)
         return latest is not None and latest.run_key == run_key
 
-    def read(self, name: str) -> DataFrame:
+    def current_path(self, name: str) -> str:
+        """Folder of the current version of ``name``."""
         latest = self.latest_commit(name)
         if latest is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{latest.version}")
+        return f"{self.root}/{name}/{latest.version}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.current_path(name))
 
     def write_partitions(
         self,

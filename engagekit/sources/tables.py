@@ -1,6 +1,7 @@
 """Readers for the six sources.
 
 A data directory holds one Parquet dataset per source, named ``<source>.parquet``.
+``catalog_dir(schema)`` stands for sources that are tables of a catalog schema.
 Readers always apply the declared schema; filters and projections written after
 the read are pushed into the Parquet scan by Catalyst.
 """
@@ -15,12 +16,23 @@ from pyspark.sql import functions as F
 from engagekit.sources.schemas import SOURCE_SCHEMAS
 
 
+_CATALOG = "catalog:"
+
+
+def catalog_dir(schema: str) -> str:
+    """The data folder to give a job that reads its sources as ``<schema>.<source>``."""
+    return _CATALOG + schema
+
+
 def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source under its declared schema."""
+    if data_dir.startswith(_CATALOG):
+        table = spark.table(f"`{data_dir.removeprefix(_CATALOG)}`.`{name}`")
+        return table.select(*[F.col(c.name).cast(c.dataType) for c in SOURCE_SCHEMAS[name]])
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 
