@@ -5,34 +5,8 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from engagekit.plans import attribution, boost_reports, cohorts, event_logs, filters, funnel
-from engagekit.sources.schemas import SOURCE_SCHEMAS
-
-NOON = datetime(2025, 3, 20, 12)
-
-
-@pytest.fixture
-def tables(spark, tmp_path):
-    """Writes rows of the named sources to a folder, adding to what is there."""
-
-    def write(**rows) -> str:
-        for name in SOURCE_SCHEMAS:
-            data = spark.createDataFrame(rows.get(name, []), SOURCE_SCHEMAS[name]).coalesce(1)
-            data.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
-        return str(tmp_path)
-
-    return write
-
-
-def event(number, profile, name, minutes=0, ds=NOON.date(), tier="Free", **params):
-    return (number, profile, NOON + timedelta(minutes=minutes), ds, name, tier, "ios", json.dumps(params))
-
-
-def active(profile, ds=NOON.date(), device="d", country="AUS", tier="XTRA"):
-    return (profile, ds, device, country, tier, "ios")
-
+from rows import NOON, active, day, event
 
 def test_intervals_are_closed_and_the_latest_one_needs_an_earlier_one(spark, tables):
     boost = {"feature": "boost"}
@@ -102,10 +76,6 @@ def test_rows_added_to_a_loaded_day_are_read(spark, tables):
     assert attribution.boost_inbound_attribution(spark, folder, **days).count() == 2
 
 
-def day(n) -> date:
-    return NOON.date() + timedelta(days=n)
-
-
 def test_engagers_return_within_a_week_or_not(spark, tables):
     seen = lambda number, profile, minutes, target=7: event(number, profile, "profile_viewed", minutes, pii_target_profile_id=str(target))
     folder = tables(
