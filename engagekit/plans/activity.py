@@ -130,13 +130,13 @@ def displayname_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per profile from the activity snapshots; the latest day wins.
 
-    Built from ``merge_profile_state`` over all days at once, which gives the
-    same table as merging the days one by one in any order.
+    Built from all days at once, which gives the same table as upserting the days
+    one by one in any order.
     """
     return finish_profile_state(snapshot_state(active_days(spark, data_dir)))
 
 
-def snapshot_state(rows: DataFrame) -> DataFrame:
+def snapshot_state(rows: DataFrame) -> dict[str, DataFrame]:
     """Mergeable per-(profile, day) summaries of activity rows.
 
     ``days``: per profile and day, the country counts, smallest tier and

@@ -141,10 +141,7 @@ def hourly_counts(first_rows: DataFrame) -> DataFrame:
 def hourly_event_counts(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Events per clock hour and canonical name, over first deliveries dated in the range."""
     use_utc(spark)
-    rows = first_deliveries(
-        event_log(spark, data_dir).select("event_id", "ds", "timestamp", "event_name", "profile_id")
-    ).where(event_day_range("timestamp", start, end))
-    return hourly_counts(rows)
+    return hourly_counts(event_log_daily_upsert(spark, data_dir).where(event_day_range("timestamp", start, end)))
 
 
 def _hour_key(c) -> F.Column:
@@ -232,15 +229,17 @@ VALIDATION_RULES = {
 def _rule_counts(table: str, df: DataFrame, flags: dict, weight: str | None = None) -> DataFrame:
     """One aggregate pass: rows and rows breaking each rule (``weight`` counts copies)."""
     w = F.col(weight) if weight else F.lit(1)
-    aggs = [F.coalesce(F.sum(w), F.lit(0)).alias("n_rows")] + [
-        F.sum(F.when(cond, w).otherwise(0)).alias(rule) for rule, cond in flags.items()
-    ]
-    wide = df.agg(*aggs)
-    stacked = ", ".join(f"'{rule}', `{rule}`" for rule in flags)
+    return _rule_sums(table, df, w, {rule: F.when(cond, w).otherwise(0) for rule, cond in flags.items()})
+
+
+def _rule_sums(table: str, df: DataFrame, rows: F.Column, bad: dict) -> DataFrame:
+    """One row per rule from rows that each stand for ``rows`` source rows, ``bad[rule]`` of them breaking it."""
+    wide = df.agg(F.coalesce(F.sum(rows), F.lit(0)).alias("n_rows"), *[F.sum(n).alias(rule) for rule, n in bad.items()])
+    stacked = ", ".join(f"'{rule}', `{rule}`" for rule in bad)
     return wide.select(
         F.lit(table).alias("table_name"),
         "n_rows",
-        F.expr(f"stack({len(flags)}, {stacked}) as (rule, n_bad)"),
+        F.expr(f"stack({len(bad)}, {stacked}) as (rule, n_bad)"),
     ).select("table_name", "rule", F.col("n_rows").cast("bigint").alias("n_rows"), F.coalesce(F.col("n_bad"), F.lit(0)).cast("bigint").alias("n_bad"))
 
 
@@ -248,24 +247,24 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and violation counts per source and rule; every rule appears, also with no violation."""
     use_utc(spark)
     ev = read_source(spark, data_dir, "event_log")
-    repeats = ev.groupBy("event_id").agg(F.count(F.lit(1)).alias("_copies"))
-    payload = parse_payload("params")
-    ev_flags = ev.join(repeats, ev["event_id"].eqNullSafe(repeats["event_id"]), "left").select(
-        ev["*"], "_copies", payload.alias("_p")
-    )
     target_text = F.when(payload_is_object("params"), F.col("_p.pii_target_profile_id"))
-    event_report = _rule_counts(
-        "event_log",
-        ev_flags,
-        {
-            "event_id_repeated": F.col("_copies") > 1,
-            "profile_id_null": F.col("profile_id").isNull(),
-            "timestamp_null": F.col("timestamp").isNull(),
-            "params_not_object": ~payload_is_object("params"),
-            "ds_not_event_date": F.col("timestamp").isNotNull() & (F.to_date("timestamp") != F.col("ds")),
-            "event_name_not_lower": F.col("event_name") != F.lower("event_name"),
-            "target_not_integer": target_text.isNotNull() & integer_id(target_text).isNull(),
-        },
+    row_rules = {
+        "profile_id_null": F.col("profile_id").isNull(),
+        "timestamp_null": F.col("timestamp").isNull(),
+        "params_not_object": ~payload_is_object("params"),
+        "ds_not_event_date": F.col("timestamp").isNotNull() & (F.to_date("timestamp") != F.col("ds")),
+        "event_name_not_lower": F.col("event_name") != F.lower("event_name"),
+        "target_not_integer": target_text.isNotNull() & integer_id(target_text).isNull(),
+    }
+    # Copies are counted with the other rules, one small row per event id.
+    copies = (
+        ev.withColumn("_p", parse_payload("params"))
+        .groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("_copies"), *[F.count(F.when(cond, 1)).alias(rule) for rule, cond in row_rules.items()])
+    )
+    repeated = F.when(F.col("_copies") > 1, F.col("_copies")).otherwise(0)
+    event_report = _rule_sums(
+        "event_log", copies, F.col("_copies"), {"event_id_repeated": repeated, **{rule: F.col(rule) for rule in row_rules}}
     )
     ad = read_source(spark, data_dir, "active_days")
     ad_copies = ad.groupBy(*ad.columns).agg(F.count(F.lit(1)).alias("_copies"))
