@@ -18,9 +18,29 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.lineage import bounded_sample
 
+#: Words over which distinct ones are counted at a time, as their share falls with length.
+_SPAN = 512
 _SYMBOLS = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\n", dtype=np.uint8)
 
 
+def _distinct_words(words: list[bytes]) -> float:
+    """The mean share of distinct words over spans that cover the whole text; the last one ends with it."""
+    ends = [*range(_SPAN, len(words), _SPAN), len(words)]
+    spans = [words[max(0, end - _SPAN) : end] for end in ends]
+    return sum(len(set(span)) / max(1, len(span)) for span in spans) / len(spans)
+
+
+def _distinct_runs(words: list[bytes]) -> float:
+    """The share of distinct runs of four words in the whole text: low where passages of any length recur."""
+    if len(words) < 4:
+        return 1.0
+    codes = np.fromiter(map(hash, words), dtype=np.int64, count=len(words))
+    runs = codes[:-3].copy()
+    for step in (1, 2, 3):
+        runs = runs * 1_000_003 + codes[step : len(codes) - 3 + step]
+    return len(np.unique(runs)) / len(runs)
+
+
 def style_features(text: str | None) -> np.ndarray:
     """How a text is written: shares of symbols, capitals and digits, repeated words, lengths."""
     data = (text or "").encode()
@@ -29,7 +49,7 @@ def style_features(text: str | None) -> np.ndarray:
     counts = np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256) / max(1, len(data))
     shares = np.r_[counts[_SYMBOLS], counts[48:58].sum(), counts[65:91].sum(), counts[128:].sum()]
     repeats = sum(map(operator.eq, words, words[1:])) / n
-    distinct = len(set(words[:512])) / max(1, len(words[:512]))
+    distinct = [_distinct_words(words), _distinct_runs(words)]
     lengths = np.log1p([len(data) / n, len(words)])
     return np.r_[np.sqrt(shares), repeats, distinct, lengths, float(not words)].astype(np.float32)
 

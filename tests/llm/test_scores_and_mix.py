@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from engagekit.llm.quality import learn_quality
+from engagekit.llm.quality import learn_quality, style_features
 from engagekit.llm.source_mix import mix_sources
 from engagekit.llm.toxicity import label_posteriors, learn_toxicity
 
@@ -72,6 +72,16 @@ def test_quality_separates_held_out_text(spark, odd_docs, no_docs):
     assert {r.s for r in odd_docs.select(blank.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_quality_sees_repetition_anywhere_in_a_text():
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
+    plain, start = style_features(" ".join(words)), " ".join(words[:512])
+    for period in (7, 900):
+        looped = style_features(f"{start} " + " ".join(words[600 : 600 + period] * (19_488 // period)))
+        assert (looped[-5:-3] < 0.5 * plain[-5:-3]).any()
+    assert np.allclose(style_features(start)[-5:-3], plain[-5:-3], atol=0.01)
+
+
 def test_toxicity_generalises_to_held_out_text(spark, odd_docs, no_docs):
     # Made-up insults stand for real ones.
     rng = random.Random(8)
