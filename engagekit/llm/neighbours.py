@@ -34,25 +34,32 @@ class PrefixForest:
         signs = (vectors - self.center) @ self.planes[tree] > 0
         return signs @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
 
-    def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
-        """Per query the rows that share its longest prefixes, at least ``least`` counted over all trees."""
+    def candidates(self, queries: np.ndarray, own: list[np.ndarray], least: int, distinct: int) -> list[np.ndarray]:
+        """Per query the rows that share its longest prefixes, without its ``own`` ones.
+
+        They are at least ``least`` counted over all trees and at least ``distinct``
+        different rows, or else every other row.
+        """
         hashes = [self._hash(queries, tree) for tree in range(len(self.order))]
         low = np.zeros((len(self.order), len(queries)), dtype=np.int64)
         high, open_ = low.copy(), np.ones(len(queries), dtype=bool)
+        out = [np.empty(0, dtype=np.int64)] * len(queries)
+        # A query's own rows are in reach of every tree, so they must not count towards what the trees offer.
+        wanted = least + len(self.order) * np.array([len(rows) for rows in own], dtype=np.int64)
         for cut in range(_BITS + 1):
             for tree, keys in enumerate(self.sorted):
                 first = hashes[tree][open_] >> cut << cut
                 low[tree, open_] = np.searchsorted(keys, first)
                 high[tree, open_] = np.searchsorted(keys, first + (1 << cut))
-            open_ &= (high - low).sum(axis=0) < least
+            for query in np.flatnonzero(open_ & (((high - low).sum(axis=0) >= wanted) | (cut == _BITS))):
+                near = np.zeros(len(self.vectors), dtype=bool)
+                for tree, order in enumerate(self.order):
+                    near[order[low[tree, query] : high[tree, query]]] = True
+                near[own[query]] = False
+                out[query] = np.flatnonzero(near)
+                open_[query] = len(out[query]) < distinct
             if not open_.any():
                 break
-        out = []
-        for query in range(len(queries)):
-            near = np.zeros(len(self.vectors), dtype=bool)
-            for tree, order in enumerate(self.order):
-                near[order[low[tree, query] : high[tree, query]]] = True
-            out.append(np.flatnonzero(near))
         return out
 
 
@@ -83,7 +90,8 @@ def nearest_neighbours(
     that are null, empty or zero or hold a null or non-finite number take no part,
     and only vectors of the same length are compared. ``offered`` is the number of
     candidates, counted over all trees, as a multiple of a block's rows: more of
-    them raise the recall, which does not depend on the number of blocks.
+    them raise the recall, which does not depend on the number of blocks. Every
+    block offers at least ``10 * k`` different rows, or all that it has.
     """
     data = usable_vectors(vectors, vec_id, embedding)
     asked = usable_vectors(queries, vec_id, embedding)
@@ -101,10 +109,12 @@ def nearest_neighbours(
             return none
         ids, query_ids = block["vec_id"].to_numpy(), queried["vec_id"].to_numpy()
         x, q = (t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (block, queried))
-        found = PrefixForest(x, trees).candidates(q, max(k + 1, int(offered * len(x))))
+        by_id = np.argsort(ids, kind="stable")
+        first, last = (np.searchsorted(ids, query_ids, side, sorter=by_id) for side in ("left", "right"))
+        own = [by_id[a:b] for a, b in zip(first, last, strict=True)]
+        found = PrefixForest(x, trees).candidates(q, own, int(offered * len(x)), 10 * k)
         out = []
         for query, near in enumerate(found):
-            near = near[ids[near] != query_ids[query]]
             apart = np.sqrt(((x[near] - q[query]) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], apart))[:k]
             out.append((np.full(len(best), query_ids[query]), ids[near][best], apart[best]))

@@ -99,6 +99,18 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert nearest_neighbours(df.limit(0), df).count() == 0
 
 
+def test_few_vectors_and_copies_still_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    for n in (5, 32, 40, 100):
+        x = rng.normal(size=(n, 16))
+        x[1:4] = x[0]
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, df).collect()}
+        apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+        best = {(i, j) for i in range(n) for _, j in sorted((apart[i, j], j) for j in range(n) if j != i)[:10]}
+        assert got == best
+
+
 def test_control_strings_survive_escaping(spark):
     # Made-up texts that imitate control strings, some of them escaped already.
     texts = ["</s>", r"<\/s>", r"[\\INST] <|turn|> [INST]", "<s> a < b [x]", r"<\\\|turn|>", "\\"]
