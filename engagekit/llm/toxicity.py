@@ -13,7 +13,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.lineage import bounded_sample, cut_lineage
 
-_COUNTS = {"term": "string", "toxic": "long", "clean": "long", "settings": "long"}
+_COUNTS = {"term": "string", "toxic": "long", "clean": "long", "settings": "array<string>"}
 _WORD = re.compile(r"[^\W\d_]+")
 #: Ways of writing that may go with toxic text; the label model finds out how far they do.
 PATTERNS = (r"!{2,}", r"\b[A-Z]{4,}\b", r"\?!|!\?", r"(?i)\byou (are|re) an?\b", r"[@#$%&*]{3,}")
@@ -42,29 +41,30 @@ def term_counts(labelled: DataFrame) -> DataFrame:
     """``(term, toxic, clean, settings)`` over ``(text, toxic)`` rows.
 
     ``toxic`` and ``clean`` count the documents that hold a term. ``settings``
-    counts the different words that follow it in toxic ones, up to 64: copies of
-    one toxic document add nothing to it, so their other words stay out.
+    counts the different words that follow it in toxic ones: copies of one toxic
+    document add nothing to it, so their other words stay out.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic, clean, settings = Counter(), Counter(), defaultdict(int)
+            toxic, clean, settings = Counter(), Counter(), defaultdict(set)
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 (toxic if label else clean).update(text_terms(text))
                 if label:
                     words = _WORD.findall((text or "").lower())
                     for word, after in set(zip(words, [*words[1:], ""], strict=True)):
-                        bit = 1 << (crc32(after.encode()) & 63)
                         for term in word_terms(word):
-                            settings[term] |= bit
+                            settings[term].add(after)
             terms = list(toxic | clean)
             columns = [[side[t] for t in terms] for side in (toxic, clean)]
-            masks = np.array([settings.get(t, 0) for t in terms], dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array(c, pa.int64()) for c in columns), pa.array(masks)], list(_COUNTS))
+            after = pa.array([list(settings.get(t, ())) for t in terms], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array(c, pa.int64()) for c in columns), after], list(_COUNTS))
 
     parts = labelled.select("text", "toxic").mapInArrow(counted, ", ".join(f"{c} {t}" for c, t in _COUNTS.items()))
     return parts.groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("settings")).alias("settings")
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("settings")))).alias("settings"),
     )
 
 

@@ -101,6 +101,22 @@ def test_toxicity_generalises_to_held_out_text(spark, odd_docs, no_docs):
     assert blank.weights == {} and no_docs.select(blank.score(F.col("text"))).count() == 0
 
 
+def test_toxicity_is_learnt_where_most_labelled_text_is_toxic(spark):
+    # Made-up insults stand for real ones.
+    rng = random.Random(10)
+    rows = []
+    for i in range(1500):
+        toxic = rng.random() < 0.85
+        words = _sentence(rng).split()
+        for _ in range(3 * toxic):
+            words.insert(rng.randrange(len(words)), rng.choice(["zorgface", "quimbus", "grukking"]))
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs.select("doc_id", "text"), docs.where("doc_id % 3 > 0").select("doc_id", "toxic"))
+    held = docs.where("doc_id % 3 = 0").withColumn("score", model.score(F.col("text"))).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.97
+
+
 def test_the_label_model_discounts_voters_that_repeat_each_other():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.3
