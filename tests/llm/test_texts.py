@@ -155,3 +155,14 @@ def test_files_take_the_nearest_licence_above_them(spark):
         "a/b/own.py": ("Apache-2.0", None), "ab/z.py": ("MIT", ""), None: (None, None), "a/wrapped.py": ("GPL-3.0", None),
     }
     assert scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": gnu.format("program", "", "2"), "GPL-3.0": gnu.format("program", "", "3"), "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser ", "3"), "AGPL-3.0": gnu.format("program", "Affero ", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    assert {r.path: r.notice for r in scan_licences(files).collect()} == {name: name for name in texts}
