@@ -1,7 +1,7 @@
 """Licences of files: notices in their texts, and licence files of the folders above them.
 
-Notices are found by the cosine between sparse TF-IDF vectors of a file's lines
-and paragraphs and those of licence templates. A file without a notice of its own
+Notices are found by the cosine between sparse TF-IDF vectors of a file's parts
+and those of licence templates. A file without a notice of its own
 takes the licence of the nearest folder above it that holds a licence file.
 """
 
@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from engagekit.llm.licence_texts import TEMPLATES
 _TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
+#: What opens a line of a comment.
+_MARKS = re.compile(r"(?im)^[^\S\n]*(?:#+|/{2,}|/?\*+/?|;+|--+|%+|<!--+|(?:dnl|rem)\b)[^\S\n]*")
+
 
 def terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
@@ -31,15 +35,13 @@ class NoticeMatcher:
 
     def __init__(self, templates: dict[str, list[str]], rarity: dict[str, float], unknown: float, least: float):
         self.rarity, self.unknown, self.least = rarity, unknown, least
-        self.vectors = [(name, self.vector(terms(text))) for name, texts in templates.items() for text in texts]
-        # Terms so common that a text with no others stays below the bar for every template.
-        common: set[str] = set()
-        for term in sorted(rarity, key=rarity.get):
-            common.add(term)
-            if any(math.sqrt(sum(w * w for t, w in vector.items() if t in common)) >= least for _, vector in self.vectors):
-                common.discard(term)
-                break
-        self.telling = rarity.keys() - common
+        self.places = {term: i for i, term in enumerate(rarity)}
+        self.weights = np.array([*rarity.values(), unknown])
+        listed = [(name, terms(text)) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, len(words), self.vector(words)) for name, words in listed]
+        self.cover = np.zeros((len(rarity), len(listed)))
+        for i, (_, _, vector) in enumerate(self.templates):
+            self.cover[[self.places[t] for t in vector], i] = [w * w for w in vector.values()]
 
     def vector(self, words: list[str]) -> dict[str, float]:
         """Term weights of unit length."""
@@ -47,22 +49,55 @@ class NoticeMatcher:
         length = math.sqrt(sum(w * w for w in weights.values())) or 1.0
         return {t: w / length for t, w in weights.items()}
 
+    def within_reach(self, words: list[str]) -> list[int]:
+        """The templates of which ``words`` hold enough for a cosine of ``least``, whatever else they hold."""
+        held = [self.places[t] for t in set(words) if t in self.places]
+        return np.flatnonzero(self.cover[held].sum(axis=0) >= self.least**2 - 1e-9).tolist()
+
+    def window(self, words: list[str], codes: np.ndarray, template: int) -> list[str]:
+        """The words, as many as the template has, that are most like it."""
+        _, size, vector = self.templates[template]
+        if len(words) <= size:
+            return words
+        apart = self.weights**2
+        apart[[self.places[t] for t in vector]] = 0
+        total = np.r_[0, np.cumsum(apart[codes])]
+        length, shared = total[size:] - total[:-size], np.zeros(len(words) - size + 1)
+        scale = np.r_[0, 1 + np.log(np.arange(1, size + 1))]
+        for term, weight in vector.items():
+            seen = np.r_[0, np.cumsum(codes == self.places[term])]
+            own = scale[seen[size:] - seen[:-size]] * self.rarity[term]
+            shared += weight * own
+            length += own**2
+        start = int(np.argmax(shared / np.sqrt(length + 1e-12)))
+        return words[start : start + size]
+
     def best(self, text: str | None) -> tuple[str | None, float | None]:
-        """The template nearest to any line or paragraph of a text, and its cosine, if that reaches ``least``."""
-        text = text or ""
-        if self.telling.isdisjoint(terms(text)):
+        """The licence that a text names, and the cosine to its template, if any reaches ``least``.
+
+        Lines, sentences, paragraphs and every window of a template's length are
+        compared. Of several templates the one that shares most with the text wins,
+        so a whole notice counts more than a licence mentioned in it.
+        """
+        words = terms(text or "")
+        near = self.within_reach(words)
+        if not near:
             return None, None
-        parts = dict.fromkeys([*text.split("\n"), *(p.replace("\n", " ") for p in re.split(r"\n\s*\n", text))])
+        codes = np.array([self.places.get(t, len(self.rarity)) for t in words])
+        plain = _MARKS.sub("", text)
+        paragraphs = re.split(r"\n\s*\n", plain)
+        sentences = [s for p in paragraphs for s in re.split(r"(?<=[.!?])\s+", p)]
+        parts = [terms(part) for part in dict.fromkeys([*plain.split("\n"), *paragraphs, *sentences])]
+        pairs = [(part, i) for part in parts for i in self.within_reach(part)] + [(self.window(words, codes, i), i) for i in near]
         found = (None, None, 0.0)
-        for part in parts:
-            words = terms(part)
-            if self.telling.isdisjoint(words):
-                continue
-            own = self.vector(words)
-            for name, vector in self.vectors:
-                cosine = sum(w * own.get(t, 0.0) for t, w in vector.items())
-                if cosine >= self.least and cosine > found[2]:
-                    found = (name, min(1.0, cosine), cosine)
+        for part, i in pairs:
+            name, _, vector = self.templates[i]
+            own = self.vector(part)
+            cosine = sum(w * own.get(t, 0.0) for t, w in vector.items())
+            if cosine >= self.least:
+                value = cosine * sum(self.rarity[t] ** 2 for t in vector if t in own)
+                if value > found[2]:
+                    found = (name, min(1.0, cosine), value)
         return found[:2]
 
 

@@ -166,3 +166,29 @@ def test_licences_of_one_family_are_told_apart(spark):
     }
     files = spark.createDataFrame(list(texts.items()), "path string, text string")
     assert {r.path: r.notice for r in scan_licences(files).collect()} == {name: name for name in texts}
+
+
+def test_notices_are_found_in_comments_prose_and_whole_licence_files(spark):
+    # Made-up files around real notices.
+    header = """Copyright (C) 2020 A. Writer
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""".split("\n")
+    code = "\nimport os\nprint(os.getcwd())\n"
+    prose = "We met in spring and talked about many things " * 4
+    mit = "MIT License\n\nCopyright (c) 2021 A. Writer\n\n" + TEMPLATES["MIT"][-1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    rows = [
+        ("GPL-3.0", "\n".join(f"# {line}".rstrip() for line in header) + code),
+        ("GPL-3.0", "/*\n" + "\n".join(f" * {line}".rstrip() for line in header) + "\n */" + code),
+        ("Apache-2.0", f"{prose}and this page is Licensed under the Apache License, Version 2.0 while {prose}"),
+        ("MIT", mit),
+        (None, prose),
+    ]
+    got = scan_licences(spark.createDataFrame([(f"{i}/{n}", t) for i, (n, t) in enumerate(rows)], "path string, text string"))
+    assert {r.path: r.notice for r in got.collect()} == {f"{i}/{n}": n for i, (n, _) in enumerate(rows)}
