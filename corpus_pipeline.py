@@ -16,6 +16,16 @@ from engagekit.llm import byte_bpe, exact_duplicates, reports, simhash, source_m
 from engagekit.sources.store import shared_root
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` written to the session's shared folder with a key of its own for every row, in ``row_key``.
+
+    Ids may be missing or repeated, so what is decided about a row is found again by this key.
+    """
+    path = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier passes."""
     model = reports.quality_model(spark, data_dir, docs)
@@ -23,21 +33,27 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of equal texts, the one with the largest id."""
-    dropped = exact_duplicates.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of equal texts, one with the largest id."""
+    rows = number_rows(spark, docs)
+    found = exact_duplicates.exact_duplicates(rows.select(F.struct("doc_id", "row_key").alias("doc_id"), "text"))
+    dropped = found.where("not kept").select("doc_id.row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id."""
-    dropped = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near copies, one with the smallest id."""
+    rows = number_rows(spark, docs)
+    groups = simhash.near_duplicates(rows, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id")
+    rows = number_rows(spark, docs)
+    copies = source_mix.mix_sources(rows, carried=("row_key",)).where("copies > 0").select("row_key", "copies")
+    taken = rows.join(copies, "row_key")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

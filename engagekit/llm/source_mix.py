@@ -59,9 +59,13 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 1,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: ``(doc_id, source, size, source_size, target, copies, taken)``.
 
+    Columns of ``docs`` named in ``carried`` come after these; their names must be
+    others than the operator's own.
+
     ``copies`` is how often the mix takes the whole document and ``taken`` the
     words that makes. No document is taken more than ``ceil(most)`` times. One
     last document closes what is left of a source's target, so a source misses it
@@ -74,6 +78,7 @@ def mix_sources(
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
         F.xxhash64(F.col(doc_id), F.length(text), F.lit(seed)).alias("draw"),
+        *carried,
     )
     rows = cut_lineage(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -135,6 +140,6 @@ def mix_sources(
     taken = F.col("certain") + (F.col("sampled") | F.coalesce(closes, F.lit(False))).cast("int")
     return (
         drawn.join(small_side(cut_lineage(closing)), F.col("of").eqNullSafe(F.col("closing_of")), "left")
-        .select("doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
+        .select("doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies"), *carried)
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carried)
     )
