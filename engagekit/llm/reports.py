@@ -17,9 +17,11 @@ from engagekit.llm import (
     byte_bpe,
     exact_duplicates,
     neighbours,
+    ngram_scores,
     quality,
     repeated_passages,
     simhash,
+    source_divergence,
     source_mix,
     toxicity,
 )
@@ -115,3 +117,15 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), hex_digest(F.col("kept")).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a bigram model and by word frequencies; a tenth is not learnt from."""
+    part = checksum_part(F.col("doc_id"), 10)
+    scored = ngram_scores.score_texts(table(spark, data_dir, "documents"), part != 0)
+    return scored.select("doc_id", (part == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
