@@ -26,12 +26,13 @@ NORMALIZED_COLUMNS = (
 )
 
 
-def normalize_events(log: DataFrame) -> DataFrame:
+def normalize_events(log: DataFrame, *kept: str) -> DataFrame:
     """Raw event log to typed columns, parsing each payload once.
 
     Names, tiers and payload values keep their case; each job applies its own
     case rule. ``target_text`` is the target as delivered, ``target_profile_id``
-    the same text read by the integer id rule.
+    the same text read by the integer id rule. Columns of the log named in
+    ``kept`` come last, as they are.
     """
     p = log.withColumn("_payload", parse_payload("params"))
     return p.select(
@@ -50,6 +51,7 @@ def normalize_events(log: DataFrame) -> DataFrame:
         F.col("_payload.type").alias("type"),
         F.col("_payload.boost").alias("boost"),
         F.col("_payload.filter").alias("filter"),
+        *kept,
     )
 
 

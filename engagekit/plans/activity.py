@@ -6,11 +6,15 @@ bounded by the calendar rather than by event volume.
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from engagekit.sources.changes import DayChanges, on_days
+from engagekit.sources.store import TableStore
 from engagekit.sources.tables import active_days, day_range, profile_days
 
 SPAN_START = "2025-03-03"
@@ -127,56 +131,65 @@ def displayname_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("profile_id", "ds", "old_name", "new_name", kind.alias("change_kind"))
 
 
-def profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state per profile from the activity snapshots; the latest day wins.
+def profile_latest_state(spark: SparkSession, data_dir: str, days_per_load: int | None = None) -> DataFrame:
+    """Current state per profile, upserted from the activity snapshots of new days; the latest day wins.
 
-    Built from all days at once, which gives the same table as upserting the days
-    one by one in any order.
+    Each profile's state is merged with what the new days say of it, so days may
+    come in any order and more than once. Only when rows of a loaded day were
+    changed is the table made again from all days, as a device or a day may be gone.
     """
-    return finish_profile_state(snapshot_state(active_days(spark, data_dir)))
-
+    store = TableStore.for_dataset(spark, data_dir)
+    name = "profile_latest_state"
+    rows = active_days(spark, data_dir)
+    changes = DayChanges(store, name, data_dir, "active_days")
+    latest = store.latest_commit(name)
+    loaded = set(json.loads(latest.run_key)) if latest else set()
+    if loaded & set(changes.pending):
+        changes.repeat(loaded)
+        loaded = set()
+    for days in changes.steps(days_per_load):
+        new = profile_states(on_days(rows, days))
+        merged = merge_states([store.read(name), new]) if loaded else new
+        loaded |= set(days)
+        store.write(merged, name, json.dumps(sorted(loaded)))
+        changes.loaded(days)
+    state = store.read(name) if loaded else profile_states(rows)
+    return state.select(
+        "profile_id", "first_ds", "last_ds", "last.country", "last.tier", "last.os_platform", F.size("devices").cast("long").alias("n_devices")
+    )
 
-def snapshot_state(rows: DataFrame) -> dict[str, DataFrame]:
-    """Mergeable per-(profile, day) summaries of activity rows.
 
-    ``days``: per profile and day, the country counts, smallest tier and
-    platform; ``devices``: distinct (profile, device). Merging two states is a
-    union followed by ``finish_profile_state``; every input is a set or a
-    count keyed by day, so the order of merges cannot change the result.
-    """
-    country_counts = (
-        rows.where(F.col("country").isNotNull())
-        .groupBy("profile_id", "ds", F.upper("country").alias("country"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    attrs = rows.groupBy("profile_id", "ds").agg(
-        F.min(F.lower("app_category")).alias("tier"),
-        F.min(F.lower("os_platform")).alias("os_platform"),
+def merge_states(states: list[DataFrame]) -> DataFrame:
+    """One state per profile from several ``(profile_id, first_ds, last_ds, last, devices)``; of equal last days the later state counts."""
+    ranked = reduce(DataFrame.unionByName, [state.withColumn("rank", F.lit(i)) for i, state in enumerate(states)])
+    return ranked.groupBy("profile_id").agg(
+        F.min("first_ds").alias("first_ds"),
+        F.max("last_ds").alias("last_ds"),
+        F.max_by("last", F.struct("last_ds", "rank")).alias("last"),
+        F.array_distinct(F.flatten(F.collect_list("devices"))).alias("devices"),
     )
-    devices = rows.select("profile_id", "device_id").distinct()
-    return {"countries": country_counts, "attrs": attrs, "devices": devices}
 
 
-def finish_profile_state(state: dict) -> DataFrame:
-    attrs, countries, devices = state["attrs"], state["countries"], state["devices"]
-    span = attrs.groupBy("profile_id").agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-    last = span.select("profile_id", F.col("last_ds").alias("ds"))
-    last_attrs = attrs.join(last, ["profile_id", "ds"]).groupBy("profile_id").agg(
-        F.min("tier").alias("tier"), F.min("os_platform").alias("os_platform")
+def profile_states(rows: DataFrame) -> DataFrame:
+    """What some days of activity rows say of each profile: its span, its last day and its devices."""
+    countries = rows.groupBy("profile_id", "ds", F.upper("country").alias("country")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.lower("app_category")).alias("tier"),
+        F.min(F.lower("os_platform")).alias("os_platform"),
+        F.collect_set("device_id").alias("devices"),
     )
-    last_country = (
-        countries.join(last, ["profile_id", "ds"])
-        .groupBy("profile_id", "country")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("profile_id")
-        .agg(F.min_by("country", F.struct(-F.col("n"), F.col("country"))).alias("country"))
+    known = F.col("country").isNotNull()
+    days = countries.groupBy("profile_id", "ds").agg(
+        F.min(F.when(known, F.struct((-F.col("n")).alias("order"), "country"))).alias("country"),
+        F.min("tier").alias("tier"),
+        F.min("os_platform").alias("os_platform"),
+        F.flatten(F.collect_list("devices")).alias("devices"),
     )
-    n_devices = devices.distinct().groupBy("profile_id").agg(F.count(F.lit(1)).alias("n_devices"))
-    return (
-        span.join(last_country, "profile_id", "left")
-        .join(last_attrs, "profile_id", "left")
-        .join(n_devices, "profile_id", "left")
-        .select("profile_id", "first_ds", "last_ds", "country", "tier", "os_platform", "n_devices")
+    return days.groupBy("profile_id").agg(
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        F.max_by(F.struct(F.col("country.country").alias("country"), "tier", "os_platform"), "ds").alias("last"),
+        F.array_distinct(F.flatten(F.collect_list("devices"))).alias("devices"),
     )
 
 
@@ -205,43 +218,42 @@ def tier_versions(days: DataFrame) -> DataFrame:
     )
 
 
-def merge_tier_days(store, new_rows: DataFrame) -> DataFrame:
+def merge_tier_days(store: TableStore, new_rows: DataFrame, days: list[str]) -> DataFrame:
     """Merge activity rows of some days into the tier history kept in ``store``.
 
     The tier days of those days replace their earlier copies (so reloading a
-    day changes nothing), then only the profiles present in the new days get
-    their versions rebuilt; every other profile keeps its rows. A load that
+    day changes nothing), then only the profiles that have or had rows on them
+    get their versions rebuilt; every other profile keeps its rows. A load that
     stops before its commit leaves the previous history current.
     """
-    new_days = tier_days(new_rows)
-    store.write_partitions(new_days, "profile_tier_days", "ds")
-    all_days = store.read_partitioned("profile_tier_days", "ds")
-    touched = new_days.select("profile_id").distinct()
-    rebuilt = tier_versions(all_days.join(touched, "profile_id", "left_semi"))
+    name = "profile_tier_days"
     previous = store.latest_commit("profile_tier_history")
+    stored = {} if previous is None else json.loads(previous.run_key)
+    before = {day: stored[day] for day in days if day in stored}
+    store.write_partitions(tier_days(new_rows), name, "ds", partitions=days)
+    current = store.partition_versions(name)
+    all_days = store.read_partitioned(name, "ds")
+    states = [{day: current[day] for day in days}, before]
+    touched = reduce(DataFrame.unionByName, [store.read_partitioned(name, "ds", state).select("profile_id") for state in states if state]).distinct()
+    rebuilt = tier_versions(all_days.join(touched, "profile_id", "left_semi"))
     if previous is not None:
         kept = store.read("profile_tier_history").join(touched, "profile_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt)
-    return store.write(rebuilt, "profile_tier_history")
+    return store.write(rebuilt, "profile_tier_history", json.dumps(current))
 
 
 def profile_tier_history(spark: SparkSession, data_dir: str, days_per_load: int | None = None) -> DataFrame:
-    """Type-2 tier history, merging every activity day not loaded yet, in ascending order.
+    """Type-2 tier history, merging every new or changed activity day in ascending order.
 
     ``days_per_load`` bounds how many days one merge takes (all pending days
     by default); loading them one at a time or together gives the same table.
     """
-    from engagekit.sources.store import TableStore
-
     store = TableStore.for_dataset(spark, data_dir)
     rows = active_days(spark, data_dir)
-    merged = store.latest_commit("profile_tier_history")
-    # Days committed after the newest history were not merged before a stop and are loaded again.
-    loaded = {d for d, v in store.partition_versions("profile_tier_days").items() if merged is not None and v < merged.version}
-    all_days = sorted(str(r[0]) for r in rows.select("ds").distinct().collect())
-    pending = [d for d in all_days if d not in loaded]
-    step = days_per_load or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        chunk = pending[i : i + step]
-        merge_tier_days(store, rows.where(F.col("ds").cast("string").isin(chunk)))
+    changes = DayChanges(store, "profile_tier_history", data_dir, "active_days")
+    for days in changes.steps(days_per_load):
+        merge_tier_days(store, on_days(rows, days), days)
+        changes.loaded(days)
+    if store.latest_commit("profile_tier_history") is None:
+        return tier_versions(tier_days(rows))
     return store.read("profile_tier_history")

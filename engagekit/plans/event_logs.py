@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import integer_id, parse_payload, payload_is_object
 from engagekit.operators.events import NORMALIZED_COLUMNS, first_deliveries, normalize_events
 from engagekit.plans.common import use_utc
+from engagekit.sources.changes import DayChanges
+from engagekit.sources.event_store import EVENTS, EventStore
 from engagekit.sources.schemas import EVENT_LOG
 from engagekit.sources.store import TableStore
 from engagekit.sources.tables import day_range, event_day_range, event_log, read_source
@@ -29,7 +34,9 @@ def event_log_normalize(spark: SparkSession, data_dir: str, days: list[str] | No
     if days:
         raw = raw.where(F.col("ds").cast("string").isin(list(days)))
     else:
-        days = [str(r[0]) for r in raw.select("ds").distinct().collect()]
+        # Days that the log no longer holds are replaced by nothing.
+        earlier = TableStore.for_dataset(spark, data_dir).partition_versions("event_log_normalized")
+        days = sorted({str(r[0]) for r in raw.select("ds").distinct().collect()} | set(earlier))
     normalized = normalize_events(raw)
     store = TableStore.for_dataset(spark, data_dir)
     store.write_partitions(normalized, "event_log_normalized", "ds", partitions=list(days))
@@ -46,39 +53,33 @@ def event_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_dataset(spark, data_dir).write(table, "event_log_dedupe")
 
 
-def upsert_days(store: TableStore, name: str, rows: DataFrame) -> None:
-    """Merge event rows of some ingestion days into a store keyed by event id.
+def loaded_events(spark: SparkSession, data_dir: str, days_per_load: int | None = None) -> DataFrame:
+    """First deliveries with their typed columns and raw payload, after loading the days that changed in the log.
 
-    Each event id keeps its row from the earliest day; ids already stored under
-    another day keep that row. The merged days' partitions are replaced
-    wholesale, so loading a day twice, or again after a stop, ends as one load.
+    ``days_per_load`` bounds the days merged per step (all pending days by
+    default); the result is the same either way.
     """
-    days = [str(r[0]) for r in rows.select("ds").distinct().collect()]
-    stored = store.read_partitioned(name, "ds")
-    fresh = first_deliveries(rows)
-    if stored is not None:
-        elsewhere = stored.where(~F.col("ds").cast("string").isin(days)).select("event_id")
-        fresh = fresh.join(elsewhere, "event_id", "left_anti")
-    store.write_partitions(fresh.select(*RAW_COLUMNS), name, "ds")
+    store = TableStore.for_dataset(spark, data_dir)
+    events = EventStore(store)
+    changes = DayChanges(store, EVENTS, data_dir, "event_log")
+    for days in changes.steps(days_per_load):
+        events.load(event_log(spark, data_dir), days)
+        changes.loaded(days)
+    rows = events.read()
+    if rows is None:
+        return normalize_events(event_log(spark, data_dir), "params").where(F.lit(False))
+    return rows
 
 
 def event_log_daily_upsert(spark: SparkSession, data_dir: str, days_per_load: int | None = None) -> DataFrame:
-    """Load every ingestion day not yet loaded, in ascending order, into the deduplicated store.
+    """The deduplicated event store after merging every new or changed ingestion day, in ascending order.
 
-    Loaded days are recorded by the store's commits. ``days_per_load`` bounds
-    the days merged per step (all pending days by default); the result is the
-    same either way.
+    One row per event id, the copy of its earliest day, with the columns of the
+    log. Loading a day again changes nothing, and a load that stopped goes on
+    with the days that are left.
     """
-    store = TableStore.for_dataset(spark, data_dir)
-    name = "event_log_store"
-    raw = event_log(spark, data_dir)
-    loaded = set(store.partition_versions(name))
-    all_days = sorted(str(r[0]) for r in raw.select("ds").distinct().collect())
-    pending = [d for d in all_days if d not in loaded]
-    step = days_per_load or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        upsert_days(store, name, raw.where(F.col("ds").cast("string").isin(pending[i : i + step])))
-    return store.read_partitioned(name, "ds").select(*RAW_COLUMNS)
+    rows = loaded_events(spark, data_dir, days_per_load).withColumnRenamed("event_ts", "timestamp")
+    return rows.select(*RAW_COLUMNS)
 
 
 def event_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,31 +149,26 @@ def _hour_key(c) -> F.Column:
     return F.date_format(F.date_trunc("hour", c), "yyyyMMddHH")
 
 
-def refresh_hours(
-    store: TableStore, seen_name: str, result_name: str, new_rows: DataFrame, run_key: str | None = None
-) -> None:
-    """Recount only the hours that ``new_rows`` (fresh first deliveries) touch.
+def refresh_hours(store: TableStore, result_name: str, seen: DataFrame, changed: DataFrame, run_key: str) -> None:
+    """Recount only the hours that ``changed`` rows fall in, from all first deliveries ``seen``.
 
-    Touched hours are recounted from all first deliveries seen so far. The
-    result table is partitioned by day: each touched day's partition is
+    The result table is partitioned by day: each touched day's partition is
     rewritten from its untouched hours, carried over as they were, plus the
     recounted hours.
     """
     touched = (
-        new_rows.where(F.col("timestamp").isNotNull())
-        .select(_hour_key(F.col("timestamp")).alias("hour_key"))
+        changed.where(F.col("timestamp").isNotNull())
+        .select(_hour_key(F.col("timestamp")).alias("hour_key"), F.to_date("timestamp").alias("day"))
         .distinct()
+        .checkpoint(eager=True)
     )
-    seen = store.read_partitioned(seen_name, "ds")
+    days = sorted(str(r[0]) for r in touched.select("day").distinct().collect())
+    in_range = event_day_range("timestamp", days[0], days[-1]) if days else F.lit(False)
     recount = hourly_counts(
-        seen.where(F.col("timestamp").isNotNull())
-        .withColumn("hour_key", _hour_key(F.col("timestamp")))
-        .join(touched, "hour_key", "left_semi")
-    )
-    recount = recount.withColumn("day", F.to_date("hour"))
+        seen.where(in_range).withColumn("hour_key", _hour_key(F.col("timestamp"))).join(touched, "hour_key", "left_semi")
+    ).withColumn("day", F.to_date("hour"))
     previous = store.read_partitioned(result_name, "day")
     if previous is not None:
-        days = [str(r[0]) for r in recount.select("day").distinct().collect()]
         carried = (
             previous.where(F.col("day").cast("string").isin(days))
             .withColumn("hour_key", _hour_key(F.col("hour")))
@@ -180,37 +176,33 @@ def refresh_hours(
             .drop("hour_key")
         )
         recount = carried.unionByName(recount)
-    store.write_partitions(recount, result_name, "day", run_key=run_key)
+    store.write_partitions(recount, result_name, "day", run_key=run_key, partitions=days)
 
 
 def late_row_report_refresh(spark: SparkSession, data_dir: str, days_per_load: int | None = None) -> DataFrame:
-    """Hourly counts kept current day by day: each new ingestion day recounts only its hours.
+    """Hourly counts kept current day by day: each new or changed ingestion day recounts only its hours.
 
-    Days not processed yet are taken in ascending order. Each step merges the
-    day into the deduplicated event store (so an event id counts once, from its
-    earliest day), then recounts the hours its new rows fall in. A step that
-    stops part-way is redone on the next run from the store's commits.
+    Every refresh records which versions of the event store's days it has
+    counted. Days whose version differs are taken in ascending order, and the
+    hours of their rows, those before and those now, are counted again. A step
+    that stops part-way is redone on the next run.
     """
     use_utc(spark)
+    result_name = "hourly_refresh_counts"
     store = TableStore.for_dataset(spark, data_dir)
-    seen_name, result_name = "hourly_refresh_events", "hourly_refresh_counts"
-    raw = event_log(spark, data_dir)
-    done = set(store.partition_versions(seen_name))
-    counted = set()
-    for c in store.commits(result_name):
-        if c.run_key and c.run_key.startswith("days:"):
-            counted.update(c.run_key[5:].split(","))
-    all_days = sorted(str(r[0]) for r in raw.select("ds").distinct().collect())
-    pending = [d for d in all_days if d not in done or d not in counted]
+    seen = event_log_daily_upsert(spark, data_dir)
+    current, counted = store.partition_versions(EVENTS), {}
+    for c in sorted(store.commits(result_name), key=lambda c: c.version):
+        counted |= json.loads(c.run_key)
+    pending = sorted(day for day, version in current.items() if counted.get(day) != version)
     step = days_per_load or max(len(pending), 1)
     for i in range(0, len(pending), step):
-        chunk = pending[i : i + step]
-        if not set(chunk) <= done:
-            upsert_days(store, seen_name, raw.where(F.col("ds").cast("string").isin(chunk)))
-        new_rows = store.read_partitioned(seen_name, "ds").where(F.col("ds").cast("string").isin(chunk))
-        refresh_hours(store, seen_name, result_name, new_rows, run_key="days:" + ",".join(chunk))
+        days = pending[i : i + step]
+        states = [{d: versions[d] for d in days if d in versions} for versions in (counted, current)]
+        rows = [store.read_partitioned(EVENTS, "ds", state).select(F.col("event_ts").alias("timestamp")) for state in states if state]
+        refresh_hours(store, result_name, seen, reduce(DataFrame.unionByName, rows), json.dumps(states[1]))
     result = store.read_partitioned(result_name, "day")
-    return result.select("hour", "event_name", "n_events", "n_profiles")
+    return (hourly_counts(seen) if result is None else result).select("hour", "event_name", "n_events", "n_profiles")
 
 
 VALIDATION_RULES = {

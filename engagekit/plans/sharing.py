@@ -16,12 +16,22 @@ EXPORT_COLUMNS = (
 )
 
 
-def keyed_hash(value: Column, secret: str) -> Column:
-    """HMAC-SHA256 of a value's text under ``secret``, in hex; NULL for NULL."""
+def hash_pads(spark: SparkSession, secret: str) -> DataFrame:
+    """One row ``(inner, outer)`` of what HMAC-SHA256 mixes with a secret.
+
+    Spark prints literals in query plans and writes those to its event log, but
+    not the rows of a table, so the secret goes into a query as a table.
+    """
     key = secret.encode()
     key = (sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("string").cast("binary")), 256))), 256)
+    pads = tuple(bytearray(b ^ pad for b in key) for pad in (0x36, 0x5C))
+    return spark.createDataFrame([pads], "inner binary, outer binary")
+
+
+def keyed_hash(value: Column) -> Column:
+    """HMAC-SHA256 of a value's text, in hex, in rows that carry ``hash_pads``; NULL for NULL."""
+    inner = F.unhex(F.sha2(F.concat("inner", value.cast("string").cast("binary")), 256))
+    return F.sha2(F.concat("outer", inner), 256)
 
 
 def pseudonymised_event_export(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:
@@ -36,11 +46,12 @@ def pseudonymised_event_export(spark: SparkSession, data_dir: str, secret: str)
         raise ValueError("an export needs a secret")
     rows = (
         delivered_events(spark, data_dir)
-        .withColumn("actor_key", keyed_hash(F.col("profile_id"), secret))
-        .withColumn("target_key", keyed_hash(F.col("target_profile_id"), secret))
+        .join(F.broadcast(hash_pads(spark, secret)))
+        .withColumn("actor_key", keyed_hash(F.col("profile_id")))
+        .withColumn("target_key", keyed_hash(F.col("target_profile_id")))
         .select(*EXPORT_COLUMNS)
     )
     store = TableStore.for_dataset(spark, data_dir)
-    store.write_partitions(rows, "pseudonymised_events", "ds")
-    written = store.read_partitioned("pseudonymised_events", "ds")
-    return (rows.limit(0) if written is None else written).select(*EXPORT_COLUMNS)
+    # Days that no longer have events, or keys under another secret, do not stay.
+    store.write_partitions(rows, "pseudonymised_events", "ds", partitions=list(store.partition_versions("pseudonymised_events")))
+    return store.read_partitioned("pseudonymised_events", "ds").select(*EXPORT_COLUMNS)

@@ -9,6 +9,9 @@ that nobody reads, and running it again commits a complete version.
 Nothing is ever deleted: replacing a table, or some partitions of it, only
 appends a commit. Old versions stay until an operator removes them.
 
+Tables kept by partition may consist of many versions. Version folders are named
+like partitions, so one scan reads the current ones however many there are.
+
 The root is a shared folder: ``spark.engagekit.resultsDir`` if set, otherwise an
 ``engagekit`` folder in the cluster's ``spark.checkpoint.dir``, otherwise in the
 SQL warehouse folder.
@@ -17,6 +20,7 @@ SQL warehouse folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from datetime import datetime, timezone
@@ -25,15 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from engagekit.sources.schemas import SOURCE_SCHEMAS
-from engagekit.sources.tables import catalog_dir, read_source, source_path
-
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("run_key", T.StringType()),
         T.StructField("partition_col", T.StringType()),
         T.StructField("partitions", T.ArrayType(T.StringType())),
+        # Those of the partitions that hold rows, and the table's columns as JSON.
+        T.StructField("filled", T.ArrayType(T.StringType())),
+        T.StructField("columns", T.StringType()),
         T.StructField("committed_at", T.StringType()),
     ]
 )
@@ -56,42 +60,22 @@ def shared_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/engagekit"
 
 
-def source_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
-    """Path, size and change time of every file of the sources in a folder."""
-    jvm = spark.sparkContext._jvm
-    if data_dir.startswith(catalog_dir("")):
-        paths = [file for name in SOURCE_SCHEMAS for file in read_source(spark, data_dir, name).inputFiles()]
-    else:
-        paths = [source_path(data_dir, name) for name in SOURCE_SCHEMAS]
-    found = []
-    for name in paths:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        files = fs.listFiles(path, True) if fs.exists(path) else None
-        while files is not None and files.hasNext():
-            file = files.next()
-            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+def files_below(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """Path, size and change time of every file in a folder or of one file; nothing if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(path, True) if fs.exists(path) else None
+    while files is not None and files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
     return sorted(found)
 
 
-def dataset_tag(spark: SparkSession, data_dir: str) -> str:
-    """Folder name for the results derived from one source folder as its files are now.
-
-    Rows added to a source, also to a day loaded before, change the name, so no
-    table built from older rows is read again.
-    """
-    clean = data_dir.rstrip("/")
-    digest = hashlib.sha1(repr((clean, source_files(spark, clean))).encode()).hexdigest()[:16]
-    base = clean.rsplit("/", 1)[-1].replace(":", "-") or "data"
-    return f"{base}-{digest}"
-
-
 # Bumped whenever the layout of stored tables or their run keys change, so a new
 # release never reads state written by an incompatible one.
-STORE_FORMAT = "v1"
+STORE_FORMAT = "v2"
 
-# Suffix of a committed version that holds no rows.
-EMPTY = "-empty"
+VERSION = "version"
 
 
 def _new_version() -> str:
@@ -107,28 +91,27 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "TableStore":
-        return cls(spark, f"{shared_root(spark)}/tables-{STORE_FORMAT}/{dataset_tag(spark, data_dir)}")
+        """The tables made from one source folder; their run keys and manifests tell which of its files they cover."""
+        clean = data_dir.rstrip("/")
+        base = clean.rsplit("/", 1)[-1].replace(":", "-") or "data"
+        tag = hashlib.sha1(clean.encode()).hexdigest()[:16]
+        return cls(spark, f"{shared_root(spark)}/tables-{STORE_FORMAT}/{base}-{tag}")
 
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"
 
+    def version_path(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/{VERSION}={version}"
+
     def commits(self, name: str) -> list:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_dir(name))
-            return log.collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-
-    def _append_commit(self, name, version, run_key, partition_col=None, partitions=None):
-        row = (
-            version,
-            run_key,
-            partition_col,
-            partitions,
-            datetime.now(timezone.utc).isoformat(),
-        )
+        if not files_below(self.spark, self._commit_dir(name)):
+            return []
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_dir(name)).collect()
+
+    def commit(self, name, version, run_key=None, partition_col=None, partitions=None, filled=None, columns=None) -> None:
+        """Make a written version current, for the named partitions or as the whole table."""
+        now = datetime.now(timezone.utc).isoformat()
+        row = (version, run_key, partition_col, partitions, filled, columns, now)
         (
             self.spark.createDataFrame([row], _COMMIT_SCHEMA)
             .coalesce(1)
@@ -139,9 +122,9 @@ class TableStore:
     def write(self, df: DataFrame, name: str, run_key: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and make it current."""
         version = _new_version()
-        path = f"{self.root}/{name}/{version}"
+        path = self.version_path(name, version)
         df.write.mode("errorifexists").parquet(path)
-        self._append_commit(name, version, run_key)
+        self.commit(name, version, run_key)
         return self.spark.read.parquet(path)
 
     def latest_commit(self, name: str):
@@ -158,7 +141,7 @@ class TableStore:
         latest = self.latest_commit(name)
         if latest is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return f"{self.root}/{name}/{latest.version}"
+        return self.version_path(name, latest.version)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
@@ -171,63 +154,49 @@ class TableStore:
         run_key: str | None = None,
         also_by: tuple[str, ...] = (),
         partitions: list[str] | None = None,
-    ) -> str:
-        """Replace only the partitions of ``name`` that ``df`` holds rows for.
+    ) -> str | None:
+        """Replace partitions of ``name``: those in ``partitions``, by default those that ``df`` holds rows for.
 
         ``also_by`` adds folder levels below ``partition_col`` so that readers
-        filtering on those columns skip the other folders. ``partitions`` names
-        the partition values when the caller knows them, which saves a pass
-        over the written files. Returns the folder of the new version.
+        filtering on those columns skip the other folders. Returns the folder of
+        the new version, or nothing if ``df`` has no rows.
         """
         version = _new_version()
-        path = f"{self.root}/{name}/{version}"
+        path = self.version_path(name, version)
         df.write.mode("errorifexists").partitionBy(partition_col, *also_by).parquet(path)
-        if not self._has_data(path):
-            # A partitioned write of no rows leaves no files; the commit records
-            # the partitions as replaced by nothing.
-            self._append_commit(name, version + EMPTY, run_key, partition_col, sorted(partitions or []))
-            return None
-        if partitions is None:
-            written = self.spark.read.parquet(path).select(partition_col).distinct()
-            partitions = [str(r[0]) for r in written.collect()]
-        self._append_commit(name, version, run_key, partition_col, sorted(partitions))
-        return path
-
-    def _has_data(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            if files.next().getPath().getName().endswith(".parquet"):
-                return True
-        return False
+        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        folders = {file.removeprefix(path).split(f"{partition_col}=", 1)[1].split("/", 1)[0] for file, _, _ in files_below(self.spark, path) if file.endswith(".parquet")}
+        filled = sorted(unescape(folder) for folder in folders)
+        self.commit(name, version, run_key, partition_col, sorted({*filled, *(partitions or [])}), filled, df.schema.json())
+        return path if filled else None
 
     def partition_versions(self, name: str) -> dict[str, str]:
-        """Current version folder of every partition value of ``name``."""
+        """Current version of every partition value of ``name``, also of those replaced by no rows."""
         current: dict[str, str] = {}
         for c in sorted(self.commits(name), key=lambda c: c.version):
             if c.partition_col is not None:
-                for p in c.partitions or []:
-                    current[p] = c.version
+                current |= dict.fromkeys(c.partitions or [], c.version)
         return current
 
-    def read_partitioned(self, name: str, partition_col: str) -> DataFrame | None:
-        current = self.partition_versions(name)
-        if not current:
-            return None
-        by_version: dict[str, list[str]] = {}
-        for part, version in current.items():
-            by_version.setdefault(version, []).append(part)
-        frames = []
-        for version, parts in sorted(by_version.items()):
-            if version.endswith(EMPTY):
-                continue
-            frame = self.spark.read.parquet(f"{self.root}/{name}/{version}")
-            frames.append(frame.where(F.col(partition_col).cast("string").isin(parts)))
-        if not frames:
+    def read_partitioned(self, name: str, partition_col: str, versions: dict[str, str] | None = None) -> DataFrame | None:
+        """The current partitions of ``name`` in one scan; nothing if none was ever written.
+
+        ``versions`` reads some partitions as they were, by the versions that
+        ``partition_versions`` gave for them.
+        """
+        commits = self.commits(name)
+        if not commits:
             return None
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        filled = {(c.version, p) for c in commits for p in c.filled or []}
+        if versions is None:
+            versions = {}
+            for c in sorted(commits, key=lambda c: c.version):
+                versions |= dict.fromkeys(c.partitions or [], c.version)
+        schema = T.StructType.fromJson(json.loads(max(commits, key=lambda c: c.version).columns))
+        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        paths = [f"{self.version_path(name, v)}/{partition_col}={escape(p)}" for p, v in sorted(versions.items()) if (v, p) in filled]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        whole = T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())])
+        reader = self.spark.read.schema(whole).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*paths).select(schema.names)

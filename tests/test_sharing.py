@@ -6,6 +6,8 @@ import hmac
 import json
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from engagekit.plans import automation, catalog, cohorts, erasure, models, sharing
 from engagekit.sources.landing import load_landed_events
 from engagekit.sources.tables import catalog_dir
@@ -20,6 +22,10 @@ def test_keys_are_hmacs_and_hide_every_id(spark, tables):
     ])
     key = lambda n: hmac.new(secret.encode(), str(n).encode(), "sha256").hexdigest()
     got = sharing.pseudonymised_event_export(spark, folder, secret).collect()
+    keyed = spark.range(1).join(sharing.hash_pads(spark, secret)).select(sharing.keyed_hash(F.col("id")))
+    plan = keyed._jdf.queryExecution().toString().lower()
+    pads = [bytes(pad).hex() for pad in sharing.hash_pads(spark, secret).first()]
+    assert "inner" in plan and not any(pad[:16] in plan for pad in pads)
     assert sorted((r.event_id, r.actor_key, r.target_key) for r in got) == [(1, key(7), key(8)), (2, key(8), None), (3, None, key(7))]
     assert "private" not in str(got)
 
