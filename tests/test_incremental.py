@@ -135,13 +135,25 @@ def test_reports_follow_their_own_sources(spark, deliver):
     for source in SOURCE_SCHEMAS:
         folder = deliver(source, "empty", [])
     deliver("active_days", "a", [active(1)])
-    batch.report_tables(spark, folder)
+    assert _rows(batch.update_reports(spark, folder).where("n_rows > 0")) == Counter([("filter_usage", 1, 1, 0)])
     store = TableStore.for_dataset(spark, folder)
     versions = lambda: {name: store.latest_commit(name).version for name in batch.report_tables(spark, folder)}
     before = versions()
     assert versions() == before
     deliver("media", "m", [(1, 1, 1)])
     assert {name for name, version in versions().items() if before[name] != version} == {"repurchase_features"}
+    # What an update reports is what has changed since the last one, also in tables that were rebuilt in between.
+    deliver("active_days", "a", [active(1), active(2), active(2)])
+    batch.report_tables(spark, folder)
+    assert _rows(batch.update_reports(spark, folder).where("n_rows > 0")) == Counter([("filter_usage", 3, 2, 0)])
+
+
+def test_equal_rows_cancel_one_for_one(spark):
+    columns = "a long, b double, c array<string>"
+    before = spark.createDataFrame([(1, 0.1 + 0.2, ["x"]), (1, 0.3, ["x"]), (None, None, None), (2, 1.0, [])], columns)
+    after = spark.createDataFrame([(1, 0.3, ["x"]), (None, None, None), (None, None, None), (2, 1.001, [])], columns)
+    assert [tuple(r) for r in batch.row_changes(before, after).collect()] == [(4, 2, 2)]
+    assert [tuple(r) for r in batch.row_changes(None, after).collect()] == [(4, 4, 0)]
 
 
 def test_an_empty_event_log_gives_empty_reports(spark, deliver):

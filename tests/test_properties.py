@@ -42,7 +42,7 @@ def test_longer_interval_never_clears_a_flag(spark, sf001):
 
 def test_tables_are_unique_on_their_keys(spark, sf001):
     assert _unique(attribution.boost_purchaser_summary(spark, sf001), "profile_id")
-    assert _unique(repurchase.repurchase_features(spark, sf001), "profile_id")
+    assert _unique(repurchase.repurchase_features(spark, sf001, repurchase.DEFAULT_START, repurchase.DEFAULT_END), "profile_id")
     assert _unique(funnel.tap_chat_funnel(spark, sf001), "connection_id")
     assert _unique(free_tier.free_tier_activity(spark, sf001), "profile_id")
 
