@@ -27,7 +27,13 @@ def small_side(df: DataFrame, rows: int = 100_000) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """At most ``rows`` rows of ``df``, chosen by a hash of ``keys`` that every run repeats."""
-    parts = 1 << 20
-    wanted = F.lit(int(parts * min(1.0, rows / max(1, df.count()))))
-    return df.where(F.pmod(F.xxhash64(*keys, F.lit(7)), F.lit(parts)) < wanted).limit(rows)
+    """About ``rows`` rows of ``df``, all of them if there are no more, chosen by a hash of ``keys`` alone.
+
+    Every run and every partitioning gives the same rows. The hash is aimed four
+    standard deviations below the bound, so keys without many repeats keep to it.
+    """
+    n, parts = df.count(), 1 << 40
+    if n <= rows:
+        return df
+    wanted = int(parts * max(0.0, rows - 4 * rows**0.5) / n)
+    return df.where(F.pmod(F.xxhash64(*keys, F.lit(7)), F.lit(parts)) < wanted)

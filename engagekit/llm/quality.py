@@ -3,12 +3,13 @@
 Positive-unlabelled learning needs no examples of bad text: it knows some good
 documents, the mixture that the collection is, and the share of good text in
 that mixture. A linear model on how a text is written minimises the non-negative
-unbiased estimate of its risk.
+unbiased estimate of its risk, which sums the unlabelled part over every document.
 """
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.lineage import bounded_sample
+from engagekit.llm.lineage import bounded_sample, cut_lineage
 
 #: Words over which distinct ones are counted at a time, as their share falls with length.
 _SPAN = 512
@@ -54,15 +55,32 @@ def style_features(text: str | None) -> np.ndarray:
     return np.r_[np.sqrt(shares), repeats, distinct, lengths, float(not words)].astype(np.float32)
 
 
-def _matrix(texts: DataFrame) -> np.ndarray:
-    """The features of a bounded sample, on the driver."""
+def features(docs: DataFrame) -> DataFrame:
+    """``(doc_id, x)``: the style features of every text, written once for all passes over them."""
 
     @F.arrow_udf("array<float>")
-    def features(values: pa.Array) -> pa.Array:
-        return pa.array([style_features(t.as_py()) for t in values], pa.list_(pa.float32()))
+    def styles(texts: pa.Array) -> pa.Array:
+        return pa.array([style_features(t.as_py()) for t in texts], pa.list_(pa.float32()))
 
-    rows = texts.select(features("text").alias("x")).toArrow().column("x").to_pylist()
-    return np.array(rows, dtype=np.float64).reshape(len(rows), len(style_features("")))
+    return cut_lineage(docs.select("doc_id", styles("text").alias("x")))
+
+
+def _rows(x: pa.Array) -> np.ndarray:
+    return x.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(x), -1)
+
+
+def total(table: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of ``table`` of what ``terms`` makes of a block of features, added up on Spark."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [terms(_rows(batch.column("x"))) for batch in batches if batch.num_rows]
+        if found:
+            sums = np.sum(found, axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)), pa.array(sums)], ["place", "value"])
+
+    parts = table.select("x").mapInArrow(partial, "place int, value double")
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toArrow()
+    return sums.column("value").to_numpy()
 
 
 @dataclass(frozen=True)
@@ -89,33 +107,62 @@ class QualityModel:
         return scored(text)
 
 
-def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 1500, penalty: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative unbiased risk over two bounded samples with a column ``text``.
+def _softplus(z: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, z)
+
+
+def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 30, penalty: float = 1e-3) -> QualityModel:
+    """Minimise the non-negative unbiased risk over two tables of ``features``.
 
-    ``positives`` are trusted good texts, ``unlabelled`` a sample of the whole
-    collection, ``prior`` the share of good texts in it. Both samples go to the
-    driver as features, so bound their rows. Without positives every text scores
-    ``prior``.
+    ``positives`` are trusted good texts, whose features go to the driver, so
+    bound their number; ``unlabelled`` is the whole collection, whose part of the
+    risk is summed on Spark at every step; ``prior`` is the share of good texts
+    in it. With the logistic loss this risk is convex, so Newton steps lead to
+    its minimum. A step after which the bad class would have a risk below zero
+    is halved, as only overfitting gets there. Without positives every text
+    scores ``prior``.
     """
-    good, mixed = _matrix(positives), _matrix(unlabelled)
     width = len(style_features(""))
     prior = float(np.clip(prior, 1e-3, 1 - 1e-3))
-    if not len(good) or not len(mixed):
+    rows = positives.select("x").toArrow().column("x").combine_chunks()
+    moments = total(unlabelled, lambda x: np.r_[len(x), x.sum(axis=0), (x**2).sum(axis=0)])
+    if not len(rows) or not len(moments):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))))
-    mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + 1e-3
-    good, mixed = (np.c_[np.clip((x - mean) / scale, -8, 8), np.ones(len(x))] for x in (good, mixed))
-    theta = np.zeros(width + 1)
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
-        p, u = 1 / (1 + np.exp(-good @ theta)), 1 / (1 + np.exp(-mixed @ theta))
-        as_good = good.T @ (p - 1) / len(good)
-        # Risk of the bad class: what the mixture shows less what its good part accounts for.
-        negative = -np.log1p(-u.clip(0, 1 - 1e-12)).mean() + prior * np.log1p(-p.clip(0, 1 - 1e-12)).mean()
-        as_bad = mixed.T @ u / len(mixed) - prior * good.T @ p / len(good)
-        slope = prior * as_good + as_bad if negative >= 0 else -as_bad
-        slope[:-1] += penalty * theta[:-1]
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        theta -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    size, mean = moments[0], moments[1 : width + 1] / moments[0]
+    scale = np.sqrt(np.maximum(moments[width + 1 :] / size - mean**2, 0)) + 1e-3
+    scaled = lambda x: np.c_[np.clip((x - mean) / scale, -8, 8), np.ones(len(x))]
+    good = scaled(_rows(rows))
+    ridge = np.r_[np.full(width, penalty), 1e-9]
+
+    def bad_part(theta: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """The loss of unlabelled rows as bad ones, with its slope and curvature."""
+
+        def terms(x: np.ndarray) -> np.ndarray:
+            x = scaled(x)
+            z = x @ theta
+            p = 1 / (1 + np.exp(-z))
+            return np.r_[_softplus(z).sum(), x.T @ p, ((x * (p * (1 - p))[:, None]).T @ x).ravel()]
+
+        return terms
+
+    theta, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    for _ in range(steps):
+        sums = total(unlabelled, bad_part(theta + step)) / size
+        z = good @ (theta + step)
+        # What the mixture loses as bad text, less what its good part accounts for.
+        negative = sums[0] - prior * _softplus(z).mean()
+        risk = prior * _softplus(-z).mean() + negative + 0.5 * (ridge * (theta + step) ** 2).sum()
+        if negative < 0 or risk > best + 1e-12:
+            step = step / 2
+            if np.abs(step).max() < 1e-4:
+                break
+            continue
+        theta, gain, best = theta + step, best - risk, risk
+        if gain < 1e-7:
+            break
+        slope = sums[1 : width + 2] - prior * good.mean(axis=0) + ridge * theta
+        curve = sums[width + 2 :].reshape(width + 1, width + 1) + np.diag(ridge + 1e-9)
+        step = -np.linalg.solve(curve, slope)
     return QualityModel(mean, scale, theta[:-1], float(theta[-1]))
 
 
@@ -123,11 +170,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> Qua
     """Fit on ``docs`` ``(doc_id, text)`` with the good documents of ``labels`` ``(doc_id, quality)``.
 
     The labels serve as trusted positives and to estimate the class prior; the
-    texts labelled as bad are not learnt from as such. At most ``rows`` positives
-    and ``rows`` unlabelled texts are used.
+    texts labelled as bad are not learnt from as such. About ``rows`` positives
+    are used at most, and every text of ``docs`` as an unlabelled one.
     """
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0]
     trusted = bounded_sample(known.where("quality = 1").select("doc_id"), rows, "doc_id")
-    positives = docs.join(F.broadcast(trusted), "doc_id", "left_semi").limit(rows)
-    return fit_quality(positives, bounded_sample(docs, rows, "doc_id"), 0.5 if prior is None else prior)
+    styles = features(docs)
+    positives = styles.join(F.broadcast(trusted), "doc_id", "left_semi")
+    return fit_quality(positives, styles, 0.5 if prior is None else prior)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from engagekit.llm.lineage import bounded_sample
 from engagekit.llm.quality import learn_quality, style_features
 from engagekit.llm.source_mix import mix_sources
 from engagekit.llm.toxicity import label_posteriors, learn_toxicity
@@ -72,6 +73,25 @@ def test_quality_separates_held_out_text(spark, odd_docs, no_docs):
     assert {r.s for r in odd_docs.select(blank.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_samples_do_not_depend_on_partitions(spark):
+    table = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    one, other = ({r.doc_id for r in bounded_sample(t, 4000, "doc_id").collect()} for t in (table, table.repartition(17)))
+    assert one == other and 3400 < len(one) <= 4000 and bounded_sample(table.limit(9), 9, "doc_id").count() == 9
+
+
+def test_rare_bad_text_counts_in_full(spark):
+    rng = random.Random(7)
+    texts = [(i, _sentence(rng) if i % 40 else _sentence(rng).upper()) for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.where("doc_id % 7 = 0").select("doc_id", (F.col("doc_id") % 40 != 0).cast("int").alias("quality"))
+    tables = docs.repartition(9), docs.repartition(2, "doc_id")
+    models = [learn_quality(table, labels) for table in tables]
+    assert np.allclose(models[0].weights, models[1].weights, atol=1e-6) and np.allclose(models[0].mean, np.mean([style_features(t) for _, t in texts], axis=0), atol=1e-5)
+    scores = docs.select((F.col("doc_id") % 40 != 0).alias("good"), models[0].score(F.col("text")).alias("score")).groupBy("good").agg(F.avg("score").alias("score"))
+    by_side = {r.good: r.score for r in scores.collect()}
+    assert by_side[True] > 0.8 and by_side[False] < 0.5
+
+
 def test_quality_sees_repetition_anywhere_in_a_text():
     rng = random.Random(9)
     words = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
