@@ -54,8 +54,8 @@ class _Words(dict):
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words, with an end after each text, and the length of every text in words."""
         parts = []
-        for text in texts:
-            words = (text.as_py() or "").encode().lower().split()
+        for text in texts.cast(pa.binary()):
+            words = (text.as_py() or b"").lower().split()
             words.append(_END)
             parts.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         return np.concatenate(parts), np.array([len(p) for p in parts])
@@ -208,7 +208,7 @@ def score_texts(
     text: str = "text",
     frequent: int = 1 << 18,
     segment_words: int = 4_000_000,
-    part_bytes: int = 64 << 20,
+    part_bytes: int = 128 << 20,
 ) -> DataFrame:
     """One row per document: ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``.
 
@@ -245,15 +245,18 @@ def score_texts(
 
     def scored(part: list[int], first: bool) -> DataFrame:
         """What one part of the filter settles: sums by text, and words whose counts are still to be joined."""
-        held = {r.segment: r.bits for r in filters.where(F.col("segment").between(part[0], part[-1])).toLocalIterator()}
-        own = context.broadcast([bytes(held.get(s, b"\0")) for s in part])
+        sizes = np.array([lengths.get(segment, 1) for segment in part], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        bits = bytearray(int(sizes.sum()))
+        for row in filters.where(F.col("segment").between(part[0], part[-1])).select("segment", "bits").toLocalIterator():
+            start = int(starts[row.segment - part[0]])
+            bits[start : start + len(row.bits)] = row.bits
+        own = context.broadcast(bits)
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.frombuffer(b"".join(own.value), np.uint8)
-            bytes_ = np.array([len(x) for x in own.value], np.int64)
-            starts, sizes = np.cumsum(bytes_) - bytes_, (bytes_ * 8).astype(np.uint64)
+            bits = np.frombuffer(own.value, np.uint8)
             words = _Words(shared.value)
-            for batch in text_slices(batches, 4 << 20):
+            for batch in text_slices(batches, 2 << 20):
                 numbers, lengths = words.read(batch.column("text"))
                 codes, frequency = np.array(words.codes, np.uint64), np.array(words.counts)
                 doc = np.repeat(np.arange(len(lengths)), lengths)
@@ -261,7 +264,8 @@ def score_texts(
                 pairs = _pairs(before, numbers, codes, frequency)
                 segment = (pairs % np.uint64(segments)).astype(np.int64)
                 mine = np.flatnonzero((segment >= part[0]) & (segment <= part[-1]))
-                level = _levels(pairs[mine], segment[mine] - part[0], bits, starts, sizes)
+                once, place = np.unique(pairs[mine], return_inverse=True)
+                level = _levels(once, (once % np.uint64(segments)).astype(np.int64) - part[0], bits, starts, (sizes * 8).astype(np.uint64))[place]
                 hit = level > 0
                 weight = weights[(pairs >> np.uint64(58)).astype(np.int64)]
                 follows, alone = mine[hit], mine[~hit]
@@ -285,7 +289,7 @@ def score_texts(
                 uses = [np.bincount(place[e - len(k) : e], minlength=len(keys)) for k, e in zip(kinds, ends, strict=True)]
                 of = keys // width
                 own_rows, none = np.arange(len(lengths)), np.zeros(len(keys), np.int64)
-                digest = np.array([xxhash.xxh64_intdigest(t.as_py()) for t in batch.column("text")], np.uint64).view(np.int64)
+                digest = np.array([xxhash.xxh64_intdigest(t.as_py()) for t in batch.column("text").cast(pa.binary())], np.uint64).view(np.int64)
                 spare = np.zeros(len(lengths), np.int64)
                 frequent_words = total(counted).astype(np.int64)
                 values = {
