@@ -118,8 +118,8 @@ def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float, steps
     bound their number; ``unlabelled`` is the whole collection, whose part of the
     risk is summed on Spark at every step; ``prior`` is the share of good texts
     in it. With the logistic loss this risk is convex, so Newton steps lead to
-    its minimum. A step after which the bad class would have a risk below zero
-    is halved, as only overfitting gets there. Without positives every text
+    its minimum. They end where the bad class has a risk below zero, as further
+    ones would only overfit. Without positives every text
     scores ``prior``.
     """
     width = len(style_features(""))
@@ -152,13 +152,13 @@ def fit_quality(positives: DataFrame, unlabelled: DataFrame, prior: float, steps
         # What the mixture loses as bad text, less what its good part accounts for.
         negative = sums[0] - prior * _softplus(z).mean()
         risk = prior * _softplus(-z).mean() + negative + 0.5 * (ridge * (theta + step) ** 2).sum()
-        if negative < 0 or risk > best + 1e-12:
+        if risk > best + 1e-12:
             step = step / 2
             if np.abs(step).max() < 1e-4:
                 break
             continue
         theta, gain, best = theta + step, best - risk, risk
-        if gain < 1e-7:
+        if gain < 1e-7 or negative < 0:
             break
         slope = sums[1 : width + 2] - prior * good.mean(axis=0) + ridge * theta
         curve = sums[width + 2 :].reshape(width + 1, width + 1) + np.diag(ridge + 1e-9)
