@@ -44,7 +44,7 @@ def checksum_part(key: Column, parts: int) -> Column:
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of one and a half times the collection takes of every document."""
     mixed = source_mix.mix_sources(table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "expected", "source")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

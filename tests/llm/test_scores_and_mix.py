@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from engagekit.llm.lineage import bounded_sample
+from engagekit.llm.lineage import bounded_sample, cut_lineage
 from engagekit.llm.quality import learn_quality, style_features
 from engagekit.llm.source_mix import mix_sources
 from engagekit.llm.toxicity import label_posteriors, learn_toxicity
@@ -46,6 +46,23 @@ def test_sources_reach_their_targets(spark):
     assert {(r.doc_id, r.taken) for r in got} == {(r.doc_id, r.taken) for r in again}
 
 
+def test_documents_are_drawn_with_their_stated_odds(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{i} " + "w " * (rng.choice([4, 40, 400]) - 1), rng.choice("aab")) for i in range(900)]
+    docs = cut_lineage(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    runs = [mix_sources(docs, share=0.6, seed=seed).collect() for seed in range(8)]
+    expected, copies = {}, {}
+    for run in runs:
+        for r in run:
+            expected.setdefault((r.source, r.size), set()).add(r.expected)
+            copies.setdefault((r.source, r.size), []).append(r.copies)
+    for source in "ab":
+        odds = [min(expected[source, size]) for size in (4, 40, 400)]
+        assert odds == sorted(odds) and (odds[0] < odds[1] < odds[2] or odds[2] == 2)
+    for group, (odds,) in expected.items():
+        assert abs(np.mean(copies[group]) - odds) < 0.06, group
+
+
 def test_mix_of_odd_and_empty_tables(odd_docs, no_docs):
     rows = mix_sources(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.taken <= 2 * r.size for r in rows)
