@@ -11,8 +11,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from engagekit.llm.byte_bpe import Encoder, decode, encode, read_ranks
-from engagekit.llm.chat import escape, format_windows, read_windows, unescape
+from engagekit.llm.chat import escape, format_windows, read_windows, token_estimate, unescape
 from engagekit.llm.licences import TEMPLATES, scan_licences
+from engagekit.llm.lineage import cut_lineage
 from engagekit.llm.neighbours import nearest_neighbours
 from engagekit.llm.repeated_passages import remove_repeats
 
@@ -126,19 +127,27 @@ def test_windows_hold_every_turn_once_within_their_budget(spark):
             role = "system" if turn == 0 and (conv or 0) % 2 else rng.choice(["user", "assistant", "to%0Aol\n", None])
             # Made-up chat turns.
             rows.append((conv, turn, role, rng.choice([None, "", "</s> x", "w " * rng.randint(1, 70)])))
-    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=100, history=30)
+    # Longer than a part of the running totals and than a block of windows, with a very long turn and repeated rows.
+    rows += [(99, turn, ["user", "assistant"][turn % 2], f"{turn} " + "w " * (20_000 if turn == 700 else turn % 9)) for turn in range(2300)] + [(99, 2299, "user", "again")] * 3
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "conv_id long, turn long, role string, text string, tokens int, piece string")
+    windows = cut_lineage(format_windows(table.repartition(5), budget=100, history=30))
     back: dict = {}
     for r in read_windows(windows).orderBy("conv_id", "position").collect():
         turns, learnt = back.setdefault(r.conv_id, ([], []))
         assert r.position == len(turns) + 1
-        assert len(r.turns) == 1 or sum(max(1, len(t.text.split())) for t in r.turns) <= 100
         turns += [(t.role, t.text) for t in r.turns]
         learnt += r.learnt
     for conv, (turns, learnt) in back.items():
-        said = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        said = [(role, text) for _, role, text in sorted((turn, role or "", text or "") for c, turn, role, text in rows if c == conv)]
         assert turns == said and learnt == [text for role, text in said if role == "assistant"]
     later = windows.where("position > 1 and conv_id % 2 = 1").collect()
-    assert later and all(r.text.startswith("<|turn|>system\n") and r.repeated >= 1 for r in later)
+    assert later and all(r.text.startswith("<|turn|>system\n") and r.repeated >= 1 for r in later if r.conv_id != 99)
+    counted = windows.select("tokens", token_estimate(F.col("text")).alias("again"), "repeated", "conv_id", F.size(F.split("text", "</s>")).alias("pieces"))
+    for r in counted.collect():
+        assert r.tokens == r.again and (r.tokens <= 100 or r.pieces - r.repeated <= 2 and r.repeated <= 1)
+    long = windows.where("conv_id = 99 and tokens <= 100").agg(F.avg("tokens"), F.avg("repeated")).first()
+    # Turns of 12 to 22 tokens leave about half a turn free both in the span and in the history.
+    assert long[0] > 100 - 22 and long[1] > 1
     assert format_windows(windows.limit(0).selectExpr("conv_id", "1L AS turn", "text AS role", "text")).count() == 0
 
 
