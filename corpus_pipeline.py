@@ -16,14 +16,18 @@ from engagekit.llm import byte_bpe, exact_duplicates, reports, simhash, source_m
 from engagekit.sources.store import shared_root
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` written to the session's shared folder with a key of its own for every row, in ``row_key``.
+def number_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written to the session's shared folder with a key for every row, and the name of the key's column.
 
     Ids may be missing or repeated, so what is decided about a row is found again by this key.
+    Its name is one that no column of ``docs`` has.
     """
+    key = "row_key"
+    while key in {name.lower() for name in docs.columns}:
+        key += "_"
     path = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,27 +38,27 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of every group of equal texts, one with the largest id."""
-    rows = number_rows(spark, docs)
-    found = exact_duplicates.exact_duplicates(rows.select(F.struct("doc_id", "row_key").alias("doc_id"), "text"))
-    dropped = found.where("not kept").select("doc_id.row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
+    rows, key = number_rows(spark, docs)
+    found = exact_duplicates.exact_duplicates(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+    dropped = found.where("not kept").select(f"doc_id.{key}")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of every group of near copies, one with the smallest id."""
-    rows = number_rows(spark, docs)
-    groups = simhash.near_duplicates(rows, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = number_rows(spark, docs)
+    groups = simhash.near_duplicates(rows, doc_id=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    rows = number_rows(spark, docs)
-    copies = source_mix.mix_sources(rows, carried=("row_key",)).where("copies > 0").select("row_key", "copies")
-    taken = rows.join(copies, "row_key")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows, key = number_rows(spark, docs)
+    mixed = source_mix.mix_sources(rows, carried=(key,)).where("copies > 0")
+    taken = mixed.select(key, F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(taken.select(key), key).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
