@@ -7,8 +7,8 @@ and a lost executor costs at most one round. The driver only sees a few
 numbers per round (row counts, a largest change), never node data.
 
 Popular profiles give nodes with a very large degree. No algorithm here groups
-all neighbours of one node into one task or emits the neighbour pairs of a
-large neighbourhood; per-node work is an aggregate that Spark combines map-side.
+all neighbours of one node into one task or emits the neighbour pairs of the
+largest nodes; per-node work is an aggregate that Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -190,30 +190,67 @@ def label_propagation(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labels.select("node", "label")
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
+HUBS = 20
+_DIGIT = 5
+
+
+def nodes_apart(nodes: DataFrame, bits: int) -> DataFrame:
+    """``(mask, apart)``: how many ``nodes`` have a ``mask`` without any bit of this one, for every mask that some have.
+
+    A few bits at a time are replaced by all values that do not overlap them, so
+    no mask ever meets all others.
+    """
+    digits = F.broadcast(nodes.sparkSession.range(1 << _DIGIT).select(F.col("id").cast("int").alias("digit")))
+    counts = nodes.groupBy("mask").agg(F.count(F.lit(1)).alias("apart"))
+    for low in range(0, bits, _DIGIT):
+        own = F.shiftright("mask", low).bitwiseAND((1 << _DIGIT) - 1)
+        free = counts.join(digits, own.bitwiseAND(F.col("digit")) == 0)
+        moved = F.col("mask") - F.shiftleft(own, low) + F.shiftleft("digit", low)
+        counts = free.groupBy(moved.alias("mask")).agg(F.sum("apart").alias("apart"))
+    return counts.join(nodes.select("mask").distinct(), "mask", "left_semi")
+
+
+def two_hop_reach(edges: DataFrame, hubs: int = HUBS) -> DataFrame:
     """``(node, degree, two_hop)`` over undirected edges ``(u, v)``.
 
-    ``two_hop`` counts the nodes at distance exactly two. The neighbours of a
-    node are kept as bitmaps, one per block of 32,768 ids that holds any. A
-    node's own bitmaps and those of its neighbours, united per block, hold the
-    node, its neighbours and everything two steps away. An edge thus carries at
-    most one bitmap per block of ids, and no pair of nodes is ever listed.
+    ``two_hop`` counts the nodes at distance exactly two. Most of them are
+    reached through a few hubs, so every node carries a mask of the ``hubs``
+    largest nodes that it is linked to: two nodes share a hub if their masks
+    overlap, and counting nodes per mask tells how many do, without listing
+    them (see ``nodes_apart``). Only pairs that share a smaller neighbour and no hub are listed. As
+    one of the two always lacks the largest hub, the search starts from those.
     """
     d = _cut(both_directions(edges))
-    near = _cut(
-        d.groupBy(F.col("u").alias("node"), F.bitmap_bucket_number("v").alias("block")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("v")).alias("near")
-        )
-    )
-    degree = d.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
-    onwards = d.join(near.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "block", "near")
-    reached = (
-        onwards.unionByName(near)
-        .groupBy("node", "block")
-        .agg(F.bitmap_count(F.bitmap_or_agg("near")).alias("n"))
-        .groupBy("node")
-        .agg(F.sum("n").alias("reached"))
-    )
-    return degree.join(reached, "node").select(
-        "node", "degree", (F.col("reached") - F.col("degree") - 1).alias("two_hop")
+    top = d.groupBy("u").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "u").limit(hubs).collect()
+    if not top:
+        return d.select(F.col("u").alias("node"), *[F.lit(0).cast("long").alias(c) for c in ("degree", "two_hop")])
+    hub = F.lit(0)
+    for i, row in enumerate(top):
+        hub = F.when(F.col("v") == row.u, 1 << i).otherwise(hub)
+    nodes = _cut(d.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("degree"), F.bit_or(hub).alias("mask")))
+
+    overlap = F.col("mask").bitwiseAND(F.col("other")) != 0
+    parts = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strangers = nodes_apart(nodes, hubs)
+
+    marked = _cut(d.join(nodes.select(F.col("node").alias("u"), "mask"), "u"))
+    linked = marked.where("u < v").join(nodes.select(F.col("node").alias("v"), F.col("mask").alias("other")), "v")
+    linked = linked.select("u", "v", overlap.alias("shares"))
+    ends = F.explode(F.array("u", "v")).alias("node")
+    near = linked.where("shares").select(ends).groupBy("node").agg(F.count(F.lit(1)).alias("near"))
+
+    via = marked.where(~F.col("v").isin([row.u for row in top])).repartition(parts, "v")
+    lacks = via.where(F.col("mask").bitwiseAND(1) == 0)
+    ways = lacks.join(via.select("v", F.col("u").alias("w"), F.col("mask").alias("other")), "v").where(
+        ~overlap & ((F.col("other").bitwiseAND(1) != 0) | (F.col("u") < F.col("w")))
     )
+    pairs = ways.select(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("v"), F.lit(False).alias("direct"))
+    pairs = pairs.unionByName(linked.where("NOT shares").select("u", "v", F.lit(True).alias("direct")))
+    apart = pairs.groupBy("u", "v").agg(F.max("direct").alias("direct")).where("NOT direct")
+    further = apart.select(ends).groupBy("node").agg(F.count(F.lit(1)).alias("further"))
+
+    # A node with a hub shares it with itself and maybe with some of its neighbours.
+    known = lambda c: F.coalesce(F.col(c), F.lit(0))
+    through_hubs = F.when(F.col("mask") != 0, F.lit(nodes.count()) - known("apart") - 1 - known("near")).otherwise(0)
+    found = nodes.join(strangers, "mask", "left").join(near, "node", "left").join(further, "node", "left")
+    return found.select("node", "degree", (through_hubs + known("further")).alias("two_hop"))

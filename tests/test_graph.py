@@ -66,6 +66,17 @@ def test_two_hop_reach_matches_brute_force(spark):
     assert got == _brute_two_hop(adj)
 
 
+def test_two_hop_reach_is_the_same_with_few_or_many_hubs(spark):
+    """Thirty hubs of different size, whose spokes overlap and are linked at random (made-up ids far apart)."""
+    rng = np.random.default_rng(5)
+    rows = [(int(h), 1000 + 97 * int(x)) for h in range(30) for x in rng.choice(200, 5 + 4 * h, replace=False)]
+    rows += [(1000 + 97 * int(a), 1000 + 97 * int(b)) for a, b in rng.integers(0, 260, (150, 2))]
+    want = _brute_two_hop(_adjacency([(a, b) for a, b in rows if a != b]))
+    for hubs in (1, 6, 20):
+        assert {r.node: (r.degree, r.two_hop) for r in two_hop_reach(_edges(spark, rows), hubs).collect()} == want
+    assert two_hop_reach(_edges(spark, [(1, 1)])).count() == 0
+
+
 def test_two_hop_reach_job_matches_brute_force(spark, sf001):
     edges = graph.contact_edges(events(spark, sf001))
     adj = _adjacency([(r.u, r.v) for r in edges.collect()])
