@@ -3,7 +3,7 @@
 An event belongs to the earliest day that delivered it. Loading some days reads
 only those days of the log: their rows stay unless the index knows an earlier
 delivery. The index is bucketed by event id, so that question shuffles the new
-rows and never the stored ids. If an older day changes, the days that gain or
+ids and never the stored ones. If an older day changes, the days that gain or
 lose an event by it are written anew as well.
 """
 
@@ -14,17 +14,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators.events import first_deliveries, normalize_events
 from engagekit.sources.changes import on_days
-from engagekit.sources.store import TableStore, _new_version
+from engagekit.sources.store import CODEC, TableStore, _new_version
 
 EVENTS = "event_log_store"
 IDS = "event_log_ids"
 
 
+def first_of_day(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row per event and day of ``rows``, without the ``(event_id, ds)`` in ``dropped``, in order of the days."""
+    marks = dropped.withColumn("_kept", F.lit(False))
+    met = rows.withColumn("_kept", F.lit(True)).unionByName(marks, allowMissingColumns=True).repartitionByRange("ds", "event_id")
+    copy = F.row_number().over(Window.partitionBy("ds", "event_id").orderBy("_kept"))
+    return met.withColumn("_copy", copy).where("_copy = 1 AND _kept").drop("_copy", "_kept")
+
+
 class EventStore:
     """The two tables; ``buckets`` of the index should each fit a task at the size of the whole log."""
 
@@ -57,12 +65,16 @@ class EventStore:
             for name in names:
                 spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _write_ids(self, ids: DataFrame, days: set[str]) -> None:
+    @contextmanager
+    def _new_ids(self, ids: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+        """Write a part of the index: its version, not yet committed, and the part as a bucketed table."""
         version, name = _new_version(), f"event_ids_{uuid.uuid4().hex}"
-        written = ids.repartition(self.buckets, "event_id").write.bucketBy(self.buckets, "event_id").sortBy("event_id")
-        written.option("path", self.store.version_path(IDS, version)).saveAsTable(name)
-        self.store.spark.sql(f"DROP TABLE {name}")
-        self.store.commit(IDS, version, str(self.buckets), "ds", sorted(days))
+        written = ids.repartition(self.buckets, "event_id").distinct().write.bucketBy(self.buckets, "event_id").sortBy("event_id")
+        written.option("compression", CODEC).option("path", self.store.version_path(IDS, version)).saveAsTable(name)
+        try:
+            yield version, self.store.spark.table(name)
+        finally:
+            self.store.spark.sql(f"DROP TABLE {name}")
 
     def first_rows(self, rows: DataFrame, others: list[DataFrame]) -> DataFrame:
         """First copies among ``rows`` that no part of the index delivers on an earlier day."""
@@ -75,23 +87,30 @@ class EventStore:
         return rows
 
     def load(self, log: DataFrame, days: list[str]) -> list[str]:
-        """Bring ``days`` up to date with ``log`` and return all days that were written."""
+        """Bring ``days`` up to date with ``log`` and return all days that were written.
+
+        Only ids are compared across days. Whole rows move once, to their day,
+        where copies of one day and the marks of later copies meet.
+        """
         changed = set(days)
         with self._ids() as parts:
-            new = on_days(log, changed).select("event_id", "ds").distinct()
-            rewritten = changed | self._days_touched(new, parts, changed)
-            others = [on_days(ids, own - rewritten) for ids, own in parts if own - rewritten]
-            rows = self.first_rows(on_days(log, rewritten), others)
-            self.store.write_partitions(normalize_events(rows, "params").hint("rebalance", "ds"), EVENTS, "ds", partitions=sorted(rewritten))
             # Parts no larger than the new one are merged into it, so their number grows with the logarithm of the days.
-            merged, covered = [new], set(changed)
+            merged, covered = [on_days(log, changed).select("event_id", "ds")], set(changed)
             for ids, own in parts:
                 if len(own - changed) > len(covered):
                     break
                 if own - changed:
                     merged.append(on_days(ids, own - changed))
                     covered |= own
-            self._write_ids(reduce(DataFrame.unionByName, merged), covered)
+            with self._new_ids(reduce(DataFrame.unionByName, merged)) as (version, fresh):
+                rewritten = changed | self._days_touched(on_days(fresh, changed), parts, changed)
+                current = [(fresh, covered), *((ids, own - covered) for ids, own in parts if own - covered)]
+                ids = reduce(DataFrame.unionByName, [on_days(ids, own & rewritten) for ids, own in current if own & rewritten])
+                first = self.first_rows(ids, [on_days(ids, own - rewritten) for ids, own in current if own - rewritten])
+                rows = first_of_day(on_days(log, rewritten), ids.join(first, ["event_id", "ds"], "left_anti"))
+                self.store.write_partitions(normalize_events(rows, "params"), EVENTS, "ds", partitions=sorted(rewritten))
+            # The index follows the rows: a load that stops in between is done again from the same index.
+            self.store.commit(IDS, version, str(self.buckets), "ds", sorted(covered))
         return sorted(rewritten)
 
     def _days_touched(self, new: DataFrame, parts: list, changed: set[str]) -> set[str]:

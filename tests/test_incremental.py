@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from engagekit.operators.events import first_deliveries
 from engagekit.plans import activity, batch, event_logs, interactions
 from engagekit.sources import changes
-from engagekit.sources.event_store import EventStore
+from engagekit.sources.event_store import EventStore, first_of_day
 from engagekit.sources.schemas import SOURCE_SCHEMAS
 from engagekit.sources.store import TableStore
 from rows import active, day, event
@@ -121,6 +121,15 @@ def test_new_days_meet_the_stored_ids_without_shuffling_them(spark, deliver):
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_whole_rows_move_once_to_their_day(spark):
+    copies = [event(1, 7, "a", ds=day(0)), event(1, 7, "a", ds=day(0)), event(1, 7, "b", ds=day(1)), event(2, 7, "a", ds=day(1))]
+    rows = spark.createDataFrame(copies, SOURCE_SCHEMAS["event_log"])
+    later = spark.createDataFrame([(1, day(1))], "event_id bigint, ds date")
+    kept = first_of_day(rows, later)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert _rows(kept) == Counter(map(tuple, [copies[0], copies[3]]))
+
+
 def test_stored_partitions_are_read_in_one_scan(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for i in range(12):
