@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hmac
 import json
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from engagekit.plans import automation, catalog, cohorts, erasure, models, sharing
 from engagekit.sources.landing import load_landed_events
-from engagekit.sources.tables import catalog_dir
+from engagekit.sources.tables import catalog_dir, event_log
 from rows import NOON, active, day, event
 
 
@@ -48,6 +49,21 @@ def test_erasure_takes_ids_out_and_leaves_the_rest(spark, tables):
     assert json.loads(texts[4]) == {"pii_target_profile_id": "201"} and texts[6] == '{"cut": "' and texts[7] is None
 
 
+def test_erasure_moves_whole_events_once(spark, tables, capsys):
+    rows = [event(1, 20, "tap_sent"), event(2, 1, "tap_sent", pii_target_profile_id=20), event(3, None, "tap_sent", n=5)]
+    log = event_log(spark, tables(event_log=rows + rows[1:]))
+    requests = spark.createDataFrame([(20,)], "profile_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = erasure.clean_events(log, requests)
+        kept.explain("formatted")
+        assert sorted((r.event_id, r.ids) for r in kept.select("event_id", "ids").collect()) == [(2, ["20"]), (2, ["20"]), (3, None), (3, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*params#", capsys.readouterr().out)) == 1
+
+
 def test_landed_files_load_by_day_and_broken_lines_stand_apart(spark, tmp_path):
     def land(ds, *lines):
         (tmp_path / f"in/ds={ds}").mkdir(parents=True, exist_ok=True)
